@@ -261,20 +261,27 @@ def medallion_backfill(
     else:
         _record(spark, stores, run_key, run_id, "complete")
 
-    return BackfillResult(run_id, resumed, layer_counts(stores, dates))
+    return BackfillResult(run_id, resumed, layer_counts(stores, dates, dpd, mob))
 
 
-def layer_counts(stores: MedallionStores, dates: Sequence[dt.date]) -> DataFrame:
+def layer_counts(
+    stores: MedallionStores, dates: Sequence[dt.date], dpd: int = 30, mob: int = 6
+) -> DataFrame:
     """Rows per layer and snapshot date as the stores hold them now (0 for empty snapshots).
 
-    Counted from the stores themselves, partition-pruned to the dates, so the
-    figures describe what a reader will see.
+    Gold is counted in the (dpd, mob) definition's store. Counted from the
+    stores themselves, partition-pruned to the dates, so the figures describe
+    what a reader will see.
     """
     spark = stores.spark
     cal = spark.createDataFrame([(d,) for d in dates], "snapshot_date date")
     frames = []
-    for layer, store in (("bronze", stores.bronze), ("silver", stores.silver), ("gold", stores.gold)):
-        data = store.read()
+    layers = (
+        ("bronze", stores.bronze.read()),
+        ("silver", stores.silver.read()),
+        ("gold", stores.gold_for(dpd, mob)),
+    )
+    for layer, data in layers:
         if "snapshot_date" not in data.columns:
             continue
         day = F.col("snapshot_date")
