@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.calendar import month_starts
-from loanmart.operators import curves, portfolio, quality, requests, updates
+from loanmart.operators import curves, modelling, portfolio, quality, requests, updates
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.operators.sizing import broadcast_if_small
@@ -402,3 +402,57 @@ def bronze_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     stores = MedallionStores(spark, workspace(spark, "bronze-csv"), bronze_format="csv")
     medallion.land_bronze(extract(spark, sf_dir), stores, STANDARD_DATES)
     return stores.bronze.read()
+
+
+# ------------------------------------------------------ sampling and models
+def loan_level_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    return modelling.loan_level_sample(standard_silver(spark, sf_dir), fraction, seed)
+
+
+def sampled_bad_rate_curve(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    return modelling.sampled_bad_rate_curve(standard_silver(spark, sf_dir), fraction, seed)
+
+
+def roll_rate_steady_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return modelling.roll_rate_steady_state(standard_silver(spark, sf_dir), STANDARD_DATES[-1])
+
+
+def default_logit_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit the baseline logit of the standard label on the mob-3 state; save and return the coefficients."""
+    features = modelling.early_state_features(standard_gold(spark, sf_dir), standard_silver(spark, sf_dir))
+    model = modelling.fit_default_logit(features)
+    target = workspace(spark, "logit-coefficients")
+    spark.createDataFrame(modelling.logit_coefficients(model), "term string, coefficient double").coalesce(
+        1
+    ).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _trained_model(spark: SparkSession, sf_dir: str):
+    target = workspace(spark, "default-model")
+    _, metrics = modelling.train_default_model(
+        standard_gold(spark, sf_dir), standard_silver(spark, sf_dir), target
+    )
+    return target, metrics
+
+
+def default_model_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the default model, save it, and return its train and held-out metrics."""
+    _, metrics = _trained_model(spark, sf_dir)
+    return metrics
+
+
+def default_score_current_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every loan on the latest snapshot with the saved model and store the scores."""
+    from pyspark.ml import PipelineModel
+
+    path, _ = _trained_model(spark, sf_dir)
+    model = PipelineModel.load(path)
+    scores = modelling.score_loans(model, standard_silver(spark, sf_dir), STANDARD_DATES[-1])
+    target = workspace(spark, "default-scores")
+    scores.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def loan_behaviour_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return modelling.loan_behaviour_clusters(standard_silver(spark, sf_dir))
