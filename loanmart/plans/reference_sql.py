@@ -460,7 +460,6 @@ ORACLE_SQL = {
     "vintage_analysis": VINTAGE_ANALYSIS_SQL,
     "label_store_row_count": LABEL_STORE_ROW_COUNT_SQL,
     "label_store_preview": LABEL_STORE_PREVIEW_SQL,
-    "backfill_restart": BACKFILL_RESTART_SQL,
     "label_store_per_definition": LABEL_STORE_PER_DEFINITION_SQL,
     "run_request_dispatch": RUN_REQUEST_DISPATCH_SQL,
     "month_calendar": MONTH_CALENDAR_SQL,
