@@ -456,3 +456,13 @@ def default_score_current_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def loan_behaviour_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return modelling.loan_behaviour_clusters(standard_silver(spark, sf_dir))
+
+
+def run_request_execution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry out every valid run request, in order, against one set of shared stores."""
+    from loanmart.plans.requests import execute_requests
+
+    stores = MedallionStores(spark, workspace(spark, "requested-runs"))
+    return execute_requests(
+        spark, extract(spark, sf_dir), stores, run_requests(spark, sf_dir), label_definitions(spark, sf_dir)
+    )

@@ -89,16 +89,6 @@ def _iso(day: dt.date) -> str:
     return day.isoformat()
 
 
-def _counts_frame(spark: SparkSession, layer: str, counts) -> DataFrame:
-    rows = []
-    for key, n in counts:
-        day = key[-1]
-        if isinstance(day, str):
-            day = dt.date.fromisoformat(day)
-        rows.append((layer, day, int(n)))
-    return spark.createDataFrame(rows, COUNTS_SCHEMA)
-
-
 # --------------------------------------------------------------------- layers
 def land_bronze(
     extract: DataFrame, stores: MedallionStores, dates: Sequence[dt.date], run_id: str | None = None

@@ -425,7 +425,7 @@ WHERE before_label IS DISTINCT FROM after_label"""
 
 _LOOSE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST({c} AS DATE) END"
 
-RUN_REQUEST_DISPATCH_SQL = f"""WITH r AS (
+_DISPATCH = f"""r AS (
   SELECT *, {_LOOSE.format(c='start_date')} AS s, {_LOOSE.format(c='end_date')} AS e FROM run_requests),
 st AS (
   SELECT r.*, CASE WHEN s IS NULL OR (job = 'backfill' AND e IS NULL) THEN 'invalid_date'
@@ -433,7 +433,9 @@ st AS (
                      THEN 'unknown_label_definition'
                    ELSE 'ok' END AS status,
               CASE WHEN job = 'backfill' THEN CAST(date_trunc('month', s) AS DATE) ELSE s END AS f
-  FROM r)
+  FROM r)"""
+
+RUN_REQUEST_DISPATCH_SQL = f"""WITH {_DISPATCH}
 SELECT request_id, status,
        CASE WHEN status = 'ok' THEN f END AS first_date,
        CASE WHEN status = 'ok' THEN CAST(CASE WHEN job = 'backfill'
@@ -441,6 +443,25 @@ SELECT request_id, status,
        CASE WHEN status = 'ok' THEN strftime(f, '%Y_%m_%d') END AS date_token
 FROM st"""
 
+RUN_REQUEST_EXECUTION_SQL = f"""WITH {_DISPATCH},
+d AS (
+  SELECT request_id, job, label_def_id, f AS snapshot_date FROM st WHERE status = 'ok' AND job = 'snapshot'
+  UNION ALL
+  SELECT request_id, job, label_def_id, CAST(g AS DATE) AS snapshot_date
+  FROM st, unnest(generate_series(CAST(f AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 MONTH)) AS t(g)
+  WHERE status = 'ok' AND job = 'backfill' AND f <= e),
+silver AS ({silver_sql('lms_loan_daily')}),
+per AS (SELECT snapshot_date, mob, count(*) AS n FROM silver WHERE snapshot_date IS NOT NULL GROUP BY 1, 2),
+per_date AS (SELECT snapshot_date, sum(n) AS n FROM per GROUP BY 1)
+SELECT d.request_id, d.snapshot_date,
+       CAST(coalesce(pd.n, 0) AS BIGINT) AS bronze_rows,
+       CAST(CASE WHEN d.job = 'backfill' THEN coalesce(pd.n, 0) END AS BIGINT) AS silver_rows,
+       CAST(CASE WHEN d.job = 'backfill' AND d.label_def_id IS NOT NULL
+                 THEN coalesce((SELECT sum(p.n) FROM per p JOIN label_definitions ld ON p.mob = ld.mob
+                                WHERE ld.label_def_id = d.label_def_id AND p.snapshot_date = d.snapshot_date), 0)
+            END AS BIGINT) AS gold_rows
+FROM d LEFT JOIN per_date pd USING (snapshot_date)"""
+
 MONTH_CALENDAR_SQL = f"""SELECT request_id, CAST(d AS DATE) AS snapshot_date FROM (
   SELECT request_id, CAST(date_trunc('month', {_LOOSE.format(c='start_date')}) AS DATE) AS f,
          {_LOOSE.format(c='end_date')} AS e
@@ -462,6 +483,7 @@ ORACLE_SQL = {
     "label_store_preview": LABEL_STORE_PREVIEW_SQL,
     "label_store_per_definition": LABEL_STORE_PER_DEFINITION_SQL,
     "run_request_dispatch": RUN_REQUEST_DISPATCH_SQL,
+    "run_request_execution": RUN_REQUEST_EXECUTION_SQL,
     "month_calendar": MONTH_CALENDAR_SQL,
     "bronze_csv_round_trip": BRONZE_CSV_ROUND_TRIP_SQL,
     "snapshot_row_counts": SNAPSHOT_ROW_COUNTS_SQL,
