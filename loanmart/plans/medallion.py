@@ -35,16 +35,6 @@ COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-JOURNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("run_key", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("at", T.TimestampType()),
-    ]
-)
-
-
 class MedallionStores:
     """The three layer stores under one root folder.
 
@@ -76,10 +66,6 @@ class MedallionStores:
             columns=GOLD_COLUMNS,
         )
 
-    @property
-    def journal_path(self) -> str:
-        return f"{self.root}/_runs"
-
     def gold_for(self, dpd: int, mob: int) -> DataFrame:
         """The whole gold store of one label definition."""
         return self.gold.read().where(F.col("label_def") == label_definition_name(dpd, mob))
@@ -163,42 +149,42 @@ class BackfillResult:
     counts: DataFrame  # layer, snapshot_date, row_count
 
 
-def _journal(spark: SparkSession, stores: MedallionStores) -> DataFrame:
-    try:
-        return spark.read.schema(JOURNAL_SCHEMA).parquet(stores.journal_path)
-    except Exception:
-        return spark.createDataFrame([], JOURNAL_SCHEMA)
-
+def _run_key(start: dt.date, end: dt.date, dpd: int, mob: int) -> str:
+    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}".encode()).hexdigest()[:16]
 
-def _record(spark: SparkSession, stores: MedallionStores, run_key: str, run_id: str, step: str):
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_key, run_id, step, now)], JOURNAL_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(stores.journal_path)
 
+def _layer_stores(stores: MedallionStores):
+    return (("bronze", stores.bronze), ("silver", stores.silver), ("gold", stores.gold))
 
-def _run_key(start: dt.date, end: dt.date, dpd: int, mob: int) -> str:
-    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}".encode()).hexdigest()[:16]
 
+def _unfinished_run(stores: MedallionStores, run_key: str):
+    """The latest run with these arguments if it never finished, with the layers it finished.
 
-def _unfinished_run(spark: SparkSession, stores: MedallionStores, run_key: str):
-    """The latest run with these arguments if it never finished, with its finished steps."""
-    rows = (
-        _journal(spark, stores)
-        .where(F.col("run_key") == run_key)
-        .select("run_id", "step", "at")
-        .collect()
-    )
+    A layer's write is finished once its load-log entries exist (they are
+    appended after the data and the empty snapshots are in place); the run
+    id in those entries is ``<run_key>/<run>``. No separate journal is kept.
+    """
+    logs = None
+    for layer, store in _layer_stores(stores):
+        entries = (
+            store.load_log()
+            .where(F.col("run_id").startswith(f"{run_key}/"))
+            .groupBy("run_id")
+            .agg(F.max("loaded_at").alias("at"))
+            .withColumn("layer", F.lit(layer))
+        )
+        logs = entries if logs is None else logs.unionByName(entries)
+    rows = logs.collect()
     if not rows:
         return None, set()
-    started = {r.run_id: r.at for r in rows if r.step == "start"}
-    if not started:
-        return None, set()
-    latest = max(started, key=started.get)
-    steps = {r.step for r in rows if r.run_id == latest}
-    if "complete" in steps:
+    latest_at = {}
+    for r in rows:
+        latest_at[r.run_id] = max(latest_at.get(r.run_id, r.at), r.at)
+    latest = max(latest_at, key=latest_at.get)
+    done = {r.layer for r in rows if r.run_id == latest}
+    if done >= set(LAYERS):
         return None, set()
-    return latest, steps
+    return latest, done
 
 
 def medallion_backfill(
@@ -215,9 +201,9 @@ def medallion_backfill(
     """Build bronze, then silver, then gold for every month start from ``start``'s month to ``end``.
 
     Each layer is one write covering all dates; dates with no rows are stored
-    empty. Progress is journalled per layer: if an earlier run with the same
-    arguments stopped part-way, this call redoes only the layers it had not
-    finished (a layer interrupted mid-write is rewritten whole, which also
+    empty. Progress is read from the stores' load logs: if an earlier run
+    with the same arguments stopped part-way, this call redoes only the
+    layers it had not finished (a layer interrupted mid-write is rewritten whole, which also
     replaces any snapshot it had half-replaced). A finished run is rebuilt
     from scratch, so running the backfill twice gives the same stores.
 
@@ -231,11 +217,10 @@ def medallion_backfill(
 
     run_id, done = (None, set())
     if resume:
-        run_id, done = _unfinished_run(spark, stores, run_key)
-    resumed = sorted(done - {"start"})
+        run_id, done = _unfinished_run(stores, run_key)
+    resumed = sorted(done)
     if run_id is None:
-        run_id = uuid.uuid4().hex
-        _record(spark, stores, run_key, run_id, "start")
+        run_id = f"{run_key}/{uuid.uuid4().hex}"
 
     steps = {
         "bronze": lambda: land_bronze(extract, stores, dates, run_id=run_id),
@@ -245,11 +230,8 @@ def medallion_backfill(
     for layer in LAYERS:
         if layer not in done:
             steps[layer]()
-            _record(spark, stores, run_key, run_id, layer)
         if stop_after == layer:
             break
-    else:
-        _record(spark, stores, run_key, run_id, "complete")
 
     return BackfillResult(run_id, resumed, layer_counts(stores, dates, dpd, mob))
 
