@@ -184,12 +184,12 @@ def vintage_default_projection(
 ) -> DataFrame:
     """Project each vintage's cumulative default rate to full tenure by chain ladder.
 
-    Cumulative rate c(v, m) = share of the vintage's loans seen by mob m that
-    have been at or beyond the threshold at some mob <= m. Development factors
-    f(m) = sum over vintages observed at m+1 of c(v, m+1) / c(v, m) weighted by
-    loans, taken from the older vintages; a vintage's last observed rate is
-    multiplied by the factors from its last observed mob to the largest mob
-    seen in the data. Output: one row per vintage.
+    Cumulative rate c(v, m) = share of the vintage's loans seen at mob m that
+    have been at or beyond the threshold at some mob <= m. The development
+    factor f(m) is the loan-weighted ratio of c(v, m+1) to c(v, m) over the
+    (older) vintages observed at both mobs, floored at 1; a vintage's last
+    observed rate is multiplied by the factors from its last observed mob to
+    the largest mob seen in the data, capped at 1. One row per vintage.
     """
     rows = silver.where(F.col("loan_start_date").isNotNull()).select(
         F.trunc("loan_start_date", "month").alias("vintage"), "loan_id", "mob", "dpd"
@@ -208,16 +208,25 @@ def vintage_default_projection(
             F.count_if(F.col("first_bad_mob") <= F.col("mob")).alias("ever_bad"),
         )
     )
-    nxt = tri.select(
+    rated = tri.withColumn("rate", F.col("ever_bad") / F.col("loans"))
+    nxt = rated.select(
         "vintage",
         (F.col("mob") - 1).alias("mob"),
-        F.col("ever_bad").alias("ever_bad_next"),
+        F.col("rate").alias("rate_next"),
     )
+    # Loan-weighted ratio of next-mob to this-mob cumulative rates over the
+    # vintages observed at both; a cumulative rate cannot fall, so factors
+    # are at least 1.
     factors = (
-        tri.join(nxt, ["vintage", "mob"])
+        rated.join(nxt, ["vintage", "mob"])
         .groupBy("mob")
-        .agg((F.sum("ever_bad_next") / F.nullif(F.sum("ever_bad"), F.lit(0))).alias("factor"))
-        .fillna({"factor": 1.0})
+        .agg(
+            (
+                F.sum(F.col("rate_next") * F.col("loans"))
+                / F.nullif(F.sum(F.col("rate") * F.col("loans")), F.lit(0.0))
+            ).alias("factor")
+        )
+        .select("mob", F.greatest(F.coalesce("factor", F.lit(1.0)), F.lit(1.0)).alias("factor"))
     )
     # Product of the factors from a mob to the last mob, as a suffix sum of logs.
     suffix = Window.orderBy(F.col("mob").desc()).rowsBetween(Window.unboundedPreceding, -1)
