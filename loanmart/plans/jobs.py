@@ -466,3 +466,12 @@ def run_request_execution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return execute_requests(
         spark, extract(spark, sf_dir), stores, run_requests(spark, sf_dir), label_definitions(spark, sf_dir)
     )
+
+
+def load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each write of the standard backfill recorded: layer, snapshot date, rows, run and time.
+
+    Read from the load logs the stores keep beside their data, so the audit
+    needs no pass over the data itself.
+    """
+    return medallion.load_audit(standard_stores(spark, sf_dir))

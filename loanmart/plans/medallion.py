@@ -300,3 +300,26 @@ def build_gold_per_definition(
     ]
     keys = [(name, d) for name in sorted(set(names)) for d in dates]
     return stores.gold.replace(labelled.drop("label_def_id"), keys, run_id=run_id)
+
+
+def load_audit(stores: MedallionStores) -> DataFrame:
+    """Every load-log entry of the three stores: layer, label_def (gold), snapshot date, rows, run, time."""
+    frames = []
+    for layer, store in _layer_stores(stores):
+        log = store.load_log()
+        day = F.regexp_extract("snapshot", r"snapshot_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+        label_def = F.regexp_extract("snapshot", r"label_def=([^/]+)", 1)
+        frames.append(
+            log.select(
+                F.lit(layer).alias("layer"),
+                F.when(label_def != "", label_def).alias("label_def"),
+                day.try_cast("date").alias("snapshot_date"),
+                "row_count",
+                "run_id",
+                "loaded_at",
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -1,6 +1,6 @@
 """Command-line job: land or refresh one snapshot date of the extract in a bronze store.
 
-    spark-submit -m loanmart.plans.single_snapshot --snapshotdate 2023-03-31 \\
+    spark-submit --py-files loanmart.zip loanmart/plans/single_snapshot.py --snapshotdate 2023-03-31 \\
         --source /data/lms_loan_daily.parquet --store /lake/datamart
 
 Any calendar date is accepted, not only month starts. The date is checked
