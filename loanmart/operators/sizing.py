@@ -17,3 +17,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a small table (definitions, thresholds, dates) after checking it is small.
+
+    Raises instead of pulling an unexpectedly large result onto the driver.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} {what}; refusing to collect them on the driver")
+    return rows

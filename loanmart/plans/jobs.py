@@ -20,7 +20,7 @@ from loanmart.functions.calendar import month_starts
 from loanmart.operators import curves, modelling, portfolio, quality, requests, updates
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
-from loanmart.operators.sizing import broadcast_if_small
+from loanmart.operators.sizing import bounded_collect, broadcast_if_small
 from loanmart.plans import medallion
 from loanmart.plans.medallion import MedallionStores
 from loanmart.session import workspace
@@ -183,7 +183,8 @@ def vintage_curve_by_origination_month(spark: SparkSession, sf_dir: str) -> Data
 
 
 def bad_rate_curves_by_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    thresholds = [r.dpd for r in label_definitions(spark, sf_dir).select("dpd").distinct().collect()]
+    distinct_dpd = label_definitions(spark, sf_dir).select("dpd").distinct()
+    thresholds = [r.dpd for r in bounded_collect(distinct_dpd, 10_000, "dpd thresholds")]
     return curves.bad_rate_curves_by_threshold(standard_silver(spark, sf_dir), thresholds)
 
 
@@ -348,7 +349,9 @@ def apply_updates(
     as they are. Re-running with the same feed rewrites the same rows.
     """
     latest = updates.latest_versions(feed)
-    touched_rows = updates.updated_dates(latest).where(F.col("snapshot_date").isin(list(dates))).collect()
+    touched_rows = bounded_collect(
+        updates.updated_dates(latest).where(F.col("snapshot_date").isin(list(dates))), len(dates), "dates"
+    )
     touched = sorted(r.snapshot_date for r in touched_rows)
     if not touched:
         return []

@@ -23,8 +23,12 @@ from loanmart.functions.labels import label_definition_name
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows, label_rows_for_definitions
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.sources.extract import SOURCE_COLUMNS
+from loanmart.operators.sizing import bounded_collect
 from loanmart.sources.stores import SnapshotStore
 
+# Label definitions are a small reference table; more than this is refused.
+MAX_DEFINITIONS = 10_000
+
 LAYERS = ("bronze", "silver", "gold")
 
 COUNTS_SCHEMA = T.StructType(
@@ -296,7 +300,7 @@ def build_gold_per_definition(
     labelled = label_rows_for_definitions(silver, definitions)
     names = [
         label_definition_name(r.dpd, r.mob)
-        for r in definitions.select("dpd", "mob").distinct().collect()
+        for r in bounded_collect(definitions.select("dpd", "mob").distinct(), MAX_DEFINITIONS, "label definitions")
     ]
     keys = [(name, d) for name in sorted(set(names)) for d in dates]
     return stores.gold.replace(labelled.drop("label_def_id"), keys, run_id=run_id)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from loanmart.functions.calendar import month_starts
 from loanmart.operators.requests import dispatch_requests
+from loanmart.operators.sizing import bounded_collect
 from loanmart.plans import medallion
 from loanmart.plans.medallion import MedallionStores
 
@@ -48,7 +49,10 @@ def execute_requests(
     if plan.limit(MAX_REQUESTS + 1).count() > MAX_REQUESTS:
         raise ValueError(f"more than {MAX_REQUESTS} run requests in one call")
     ordered = plan.orderBy("requested_at", "request_id").collect()
-    defs = {r.label_def_id: (r.dpd, r.mob) for r in definitions.select("label_def_id", "dpd", "mob").collect()}
+    defs = {
+        r.label_def_id: (r.dpd, r.mob)
+        for r in bounded_collect(definitions.select("label_def_id", "dpd", "mob"), MAX_REQUESTS, "label definitions")
+    }
 
     report: list[tuple] = []
     for req in ordered:

@@ -13,8 +13,12 @@ from loanmart.functions.parse import iso_date
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.operators.updates import latest_versions
+from loanmart.operators.sizing import bounded_collect
 from loanmart.sources.stores import SnapshotStore
 
+# Snapshot dates one micro-batch may touch (one partition rewrite each).
+MAX_DATES_PER_BATCH = 100_000
+
 VERSION_COLUMNS = ["received_at", "update_id"]
 
 
@@ -56,7 +60,9 @@ class SilverUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest = latest_versions(batch)
         typed = to_silver(latest).select(*SILVER_COLUMNS, *VERSION_COLUMNS)
-        touched = sorted(r[0] for r in typed.select("snapshot_date").distinct().collect())
+        touched = sorted(
+            r[0] for r in bounded_collect(typed.select("snapshot_date").distinct(), MAX_DATES_PER_BATCH, "dates")
+        )
         if not touched:
             return
         stored = self._stored(touched)
