@@ -324,12 +324,19 @@ def late_update_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_stores(spark: SparkSession, sf_dir: str) -> MedallionStores:
-    """A copy of the standard backfill with the update feed merged in (see :func:`apply_updates`)."""
-    stores = MedallionStores(spark, workspace(spark, "upsert"))
-    medallion.medallion_backfill(
-        spark, extract(spark, sf_dir), stores, WINDOW_START, WINDOW_END, STANDARD_DPD, STANDARD_MOB
-    )
-    apply_updates(spark, stores, extract(spark, sf_dir), update_feed(spark, sf_dir), STANDARD_DATES)
+    """The standard backfill built afresh, then with the update feed merged in (see :func:`apply_updates`).
+
+    Built once per session and folder, like the standard stores.
+    """
+    key = ("upsert", spark.sparkContext.applicationId, os.path.abspath(sf_dir))
+    stores = _STANDARD.get(key)
+    if stores is None:
+        stores = MedallionStores(spark, workspace(spark, "upsert"))
+        medallion.medallion_backfill(
+            spark, extract(spark, sf_dir), stores, WINDOW_START, WINDOW_END, STANDARD_DPD, STANDARD_MOB
+        )
+        apply_updates(spark, stores, extract(spark, sf_dir), update_feed(spark, sf_dir), STANDARD_DATES)
+        _STANDARD[key] = stores
     return stores
 
 

@@ -8,8 +8,9 @@ exactly those in a single Spark write:
 * rows go out with dynamic partition overwrite, so other snapshots are untouched;
 * per-snapshot row counts are observed on the write itself (no second pass);
 * a requested snapshot that received no rows is overwritten with an empty
-  file, so a re-run that finds nothing does not leave stale rows behind, and
-  "ran, empty" stays distinguishable from "never ran";
+  file if it exists on disk, so a re-run that finds nothing does not leave
+  stale rows behind; "ran, empty" stays distinguishable from "never ran"
+  through the load log;
 * one line per snapshot is appended to the store's ``_loads`` log, which
   audits row counts and lets an interrupted backfill tell finished layers
   from unfinished ones.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -101,6 +103,9 @@ class SnapshotStore:
         parts = [f"{c}={_value_text(v)}" for c, v in zip(self.partition_cols, key)]
         return "/".join([self.path, *parts])
 
+    def _snapshot_name(self, key: Sequence) -> str:
+        return "/".join(f"{c}={_value_text(v)}" for c, v in zip(self.partition_cols, key))
+
     @property
     def log_path(self) -> str:
         return f"{self.path}/_loads"
@@ -161,12 +166,39 @@ class SnapshotStore:
         data_schema = T.StructType(
             [f for f in df.schema.fields if f.name not in self.partition_cols]
         )
-        for key, n in zip(keys, counts):
-            if n == 0:
-                self._write_empty(key, data_schema)
+        empty = [k for k, n in zip(keys, counts) if n == 0]
+        if empty:
+            # Only snapshots that exist on disk can hold stale rows; each is
+            # overwritten with an empty file, the small writes running as
+            # concurrent Spark jobs.
+            existing = self._existing_snapshot_dirs()
+            if existing:
+                stale = [k for k in empty if self._snapshot_name(k) in existing]
+            else:
+                # A store with no files yet gets empty files, so its schema
+                # can be read back.
+                stale = empty
+            if stale:
+                with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
+                    list(pool.map(lambda k: self._write_empty(k, data_schema), stale))
         self._log(run_id, keys, counts)
         return list(zip(keys, counts))
 
+    def _existing_snapshot_dirs(self) -> set[str]:
+        """Snapshot directories that currently hold files (from one listing of the store)."""
+        try:
+            files = self._reader().load(self.path).inputFiles()
+        except AnalysisException:
+            return set()
+        depth = len(self.partition_cols)
+        dirs = set()
+        for f in files:
+            parts = f.split("/")[:-1]
+            tail = parts[-depth:]
+            if all("=" in p for p in tail):
+                dirs.add("/".join(tail))
+        return dirs
+
     def _write_empty(self, key: Sequence, data_schema: T.StructType) -> None:
         empty = self.spark.createDataFrame([], data_schema)
         writer = empty.write.mode("overwrite")
@@ -224,6 +256,9 @@ class SnapshotStore:
             df = self._reader().option("basePath", self.path).load(directory)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
+                if self._snapshot_name(key) in self.written_snapshots([key]):
+                    # Written empty: the snapshot ran and produced no rows.
+                    return self.read().where(self._key_condition(key))
                 raise SnapshotNotFound(f"snapshot {directory} was never written") from err
             if "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return self._empty_frame(key)
