@@ -158,7 +158,9 @@ class DistinctCounts:
     remembers what has been seen (state in the checkpoint folder, so
     redelivered copies are not counted again after a restart) and a streaming
     aggregation counts per key. Each trigger rewrites the small per-key result
-    table in full (complete output mode).
+    table in full (complete output mode). Each counted column's query keeps
+    its progress in ``<checkpoint_dir>/<name>``, so one checkpoint folder
+    belongs to one set of counts.
     """
 
     def __init__(self, out_dir: str, key: str):
