@@ -60,6 +60,12 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
+# Up to this many snapshots per write, row counts are observed on the write
+# itself (one conditional count each); beyond it they are counted from the
+# store afterwards, which reads only the written partitions.
+MAX_OBSERVED_KEYS = 512
+
+
 class SnapshotNotFound(FileNotFoundError):
     """A snapshot was requested that no job has ever written."""
 
@@ -145,11 +151,13 @@ class SnapshotStore:
             return []
         run_id = run_id or uuid.uuid4().hex
         rows = df.where(self._keys_condition(keys))
-        observation = Observation(f"snapshot_rows_{uuid.uuid4().hex}")
-        rows = rows.observe(
-            observation,
-            *[F.count_if(self._key_condition(k)).alias(f"k{i}") for i, k in enumerate(keys)],
-        )
+        observe = len(keys) <= MAX_OBSERVED_KEYS
+        if observe:
+            observation = Observation(f"snapshot_rows_{uuid.uuid4().hex}")
+            rows = rows.observe(
+                observation,
+                *[F.count_if(self._key_condition(k)).alias(f"k{i}") for i, k in enumerate(keys)],
+            )
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_cols)
         writer = (
@@ -160,8 +168,11 @@ class SnapshotStore:
         if self.fmt == "csv":
             writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.format(self.fmt).save(self.path)
-        metrics = observation.get
-        counts = [int(metrics.get(f"k{i}") or 0) for i in range(len(keys))]
+        if observe:
+            metrics = observation.get
+            counts = [int(metrics.get(f"k{i}") or 0) for i in range(len(keys))]
+        else:
+            counts = self._count_written(keys)
 
         data_schema = T.StructType(
             [f for f in df.schema.fields if f.name not in self.partition_cols]
@@ -199,6 +210,13 @@ class SnapshotStore:
                 dirs.add("/".join(tail))
         return dirs
 
+    def _count_written(self, keys: Sequence[Sequence]) -> list[int]:
+        """Rows now stored per key, counted from the store (used for very many keys)."""
+        stored = self._reader().load(self.path).where(self._keys_condition(keys))
+        per_key = stored.groupBy(*self.partition_cols).agg(F.count(F.lit(1)).alias("n")).collect()
+        found = {tuple(_value_text(r[c]) for c in self.partition_cols): r.n for r in per_key}
+        return [int(found.get(tuple(_value_text(v) for v in k), 0)) for k in keys]
+
     def _write_empty(self, key: Sequence, data_schema: T.StructType) -> None:
         empty = self.spark.createDataFrame([], data_schema)
         writer = empty.write.mode("overwrite")

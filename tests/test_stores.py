@@ -110,3 +110,15 @@ def test_malformed_date_fails_before_reading(spark):
         medallion.bronze_ingest(spark, broken, stores, "2023-13-01")
     with pytest.raises(SnapshotNotFound):
         medallion.silver_snapshot(spark, stores, "2023-01-01")
+
+
+def test_many_snapshots_are_counted_from_the_store(spark, monkeypatch):
+    import loanmart.sources.stores as stores_module
+
+    monkeypatch.setattr(stores_module, "MAX_OBSERVED_KEYS", 1)
+    store = SnapshotStore(spark, workspace(spark, "t-many"), columns=["k", "snapshot_date"])
+    df = spark.createDataFrame(
+        [("a", D(2023, 1, 1)), ("b", D(2023, 1, 1)), ("c", D(2023, 2, 1))], "k string, snapshot_date date"
+    )
+    counts = store.replace(df, [D(2023, 1, 1), D(2023, 2, 1), D(2023, 3, 1)])
+    assert [n for _, n in counts] == [2, 1, 0]
