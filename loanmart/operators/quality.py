@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.parse import is_nan_text
@@ -36,14 +36,28 @@ def quarantine_rows(extract: DataFrame) -> DataFrame:
     return named.where(F.size("bad_columns") > 0)
 
 
+def row_fingerprint(columns) -> Column:
+    """A 96-bit fingerprint of a row's values, NULLs included and positions respected.
+
+    Spark's hash functions skip NULL inputs, so each column's NULL flag is
+    hashed alongside the values; two independent hashes make a collision
+    between two different versions of one loan snapshot practically
+    impossible.
+    """
+    parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
 def duplicate_snapshot_report(extract: DataFrame) -> DataFrame:
     """(loan_id, snapshot_date text) groups delivered more than once, with their distinct versions.
 
-    First every distinct full row is counted (NULLs compare equal in a
-    grouping), then the versions are counted per pair; both steps combine on
-    each task before shuffling.
+    Each row is reduced to its key and a fingerprint of all eleven columns
+    before anything moves, so the shuffle carries three narrow columns rather
+    than whole rows; copies combine on each task first (NULLs compare equal
+    in a grouping). Versions are then counted per pair.
     """
-    versions = extract.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    keyed = extract.select("loan_id", "snapshot_date", row_fingerprint(SOURCE_COLUMNS).alias("fp"))
+    versions = keyed.groupBy("loan_id", "snapshot_date", "fp").agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("loan_id", "snapshot_date")
         .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("versions"))
