@@ -154,11 +154,27 @@ def snapshot_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def definition_stores(spark: SparkSession, sf_dir: str) -> MedallionStores:
+    """Gold stores of every label definition, labelled from the standard silver store.
+
+    Written under their own root (one ``label_def=...`` sub-store each), once
+    per session and folder.
+    """
+    key = ("definitions", spark.sparkContext.applicationId, os.path.abspath(sf_dir))
+    target = _STANDARD.get(key)
+    if target is None:
+        target = MedallionStores(spark, workspace(spark, "per-definition"))
+        medallion.build_gold_per_definition(
+            standard_stores(spark, sf_dir), label_definitions(spark, sf_dir), STANDARD_DATES, target=target
+        )
+        _STANDARD[key] = target
+    return target
+
+
 def label_store_per_definition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold stores for every label definition over the standard window, read back as one table."""
-    stores = standard_stores(spark, sf_dir)
+    stores = definition_stores(spark, sf_dir)
     defs = label_definitions(spark, sf_dir)
-    medallion.build_gold_per_definition(stores, defs, STANDARD_DATES)
     names = defs.select(
         "label_def_id",
         F.concat(F.col("dpd").cast("string"), F.lit("dpd_"), F.col("mob").cast("string"), F.lit("mob")).alias(

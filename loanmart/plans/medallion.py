@@ -288,14 +288,17 @@ def build_gold_per_definition(
     definitions: DataFrame,
     dates: Sequence[dt.date],
     run_id: str | None = None,
+    target: MedallionStores | None = None,
 ) -> list:
     """Build every definition's gold store over ``dates`` in one pass over silver.
 
-    Each definition writes only its own ``label_def=...`` sub-store. The
-    (definition, date) pairs to replace come from the definitions table,
-    which is small by nature; a definition that labels nothing still gets
-    empty snapshots.
+    Silver is read from ``stores``; the gold stores are written under
+    ``target`` (default: ``stores``). Each definition writes only its own
+    ``label_def=...`` sub-store. The (definition, date) pairs to replace come
+    from the definitions table, which is small by nature; a definition that
+    labels nothing still records empty snapshots.
     """
+    target = target or stores
     silver = stores.silver.read_snapshots(list(dates))
     labelled = label_rows_for_definitions(silver, definitions)
     names = [
@@ -303,7 +306,7 @@ def build_gold_per_definition(
         for r in bounded_collect(definitions.select("dpd", "mob").distinct(), MAX_DEFINITIONS, "label definitions")
     ]
     keys = [(name, d) for name in sorted(set(names)) for d in dates]
-    return stores.gold.replace(labelled.drop("label_def_id"), keys, run_id=run_id)
+    return target.gold.replace(labelled.drop("label_def_id"), keys, run_id=run_id)
 
 
 def load_audit(stores: MedallionStores) -> DataFrame:
