@@ -133,7 +133,7 @@ class SnapshotStore:
         df: DataFrame,
         keys: Iterable,
         run_id: str | None = None,
-        rebalance: bool = False,
+        rebalance: bool | None = None,
     ) -> list[tuple[tuple, int]]:
         """Replace the snapshots named by ``keys`` with the matching rows of ``df``.
 
@@ -141,10 +141,12 @@ class SnapshotStore:
         is accepted when there is one partition column). Rows of other
         snapshots are ignored. Returns ``[(key, row_count), ...]``.
 
-        ``rebalance`` adds an adaptive shuffle on the partition columns so a
-        very large snapshot is split into evenly sized files; without it the
-        write is a single map-only stage, which suits input already grouped by
-        snapshot date.
+        ``rebalance`` adds an adaptive shuffle on the partition columns so the
+        write is spread over the cluster in evenly sized files. Left as None,
+        it is used only when the input has fewer partitions than the
+        cluster's default parallelism (a few large input files); input that
+        is already split into many partitions is written by a single
+        map-only stage with no shuffle.
         """
         keys = [tuple(k) if isinstance(k, (tuple, list)) else (k,) for k in keys]
         if not keys:
@@ -158,6 +160,8 @@ class SnapshotStore:
                 observation,
                 *[F.count_if(self._key_condition(k)).alias(f"k{i}") for i, k in enumerate(keys)],
             )
+        if rebalance is None:
+            rebalance = df.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_cols)
         writer = (
