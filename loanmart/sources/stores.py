@@ -172,10 +172,8 @@ class SnapshotStore:
         if self.fmt == "csv":
             writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.format(self.fmt).save(self.path)
-        if observe:
-            metrics = observation.get
-            counts = [int(metrics.get(f"k{i}") or 0) for i in range(len(keys))]
-        else:
+        counts = self._observed_counts(observation, len(keys)) if observe else None
+        if counts is None:
             counts = self._count_written(keys)
 
         data_schema = T.StructType(
@@ -214,9 +212,27 @@ class SnapshotStore:
                 dirs.add("/".join(tail))
         return dirs
 
+    @staticmethod
+    def _observed_counts(observation: Observation, n: int) -> list[int] | None:
+        """Counts observed on the write, or None when the plan dropped the observation.
+
+        Adaptive execution removes the whole subtree of an input it finds
+        empty, observation included; the counts are then taken from the store.
+        """
+        try:
+            metrics = observation.get
+        except Exception:
+            return None
+        if not metrics or any(f"k{i}" not in metrics for i in range(n)):
+            return None
+        return [int(metrics[f"k{i}"] or 0) for i in range(n)]
+
     def _count_written(self, keys: Sequence[Sequence]) -> list[int]:
         """Rows now stored per key, counted from the store (used for very many keys)."""
-        stored = self._reader().load(self.path).where(self._keys_condition(keys))
+        try:
+            stored = self._reader().load(self.path).where(self._keys_condition(keys))
+        except AnalysisException:
+            return [0] * len(keys)  # the store holds no files: nothing was written
         per_key = stored.groupBy(*self.partition_cols).agg(F.count(F.lit(1)).alias("n")).collect()
         found = {tuple(_value_text(r[c]) for c in self.partition_cols): r.n for r in per_key}
         return [int(found.get(tuple(_value_text(v) for v in k), 0)) for k in keys]
