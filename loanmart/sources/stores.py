@@ -60,10 +60,13 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
-# Up to this many snapshots per write, row counts are observed on the write
-# itself (one conditional count each); beyond it they are counted from the
-# store afterwards, which reads only the written partitions.
-MAX_OBSERVED_KEYS = 512
+# Up to this many snapshots per write (keyed by one column), row counts are
+# observed on the write itself, one conditional count each; otherwise they
+# are counted from the store afterwards, reading only the written partitions.
+MAX_OBSERVED_KEYS = 64
+
+# Joins the values of a multi-column snapshot key into one text key.
+KEY_SEPARATOR = "\u0001"
 
 
 class SnapshotNotFound(FileNotFoundError):
@@ -124,9 +127,19 @@ class SnapshotStore:
         )
 
     def _keys_condition(self, keys: Sequence[Sequence]) -> Column:
+        """Membership in ``keys`` as one IN test (a partition filter, whatever the key count)."""
         if len(self.partition_cols) == 1:
             return F.col(self.partition_cols[0]).isin([k[0] for k in keys])
-        return reduce(lambda a, b: a | b, [self._key_condition(k) for k in keys])
+        composite = F.concat_ws(
+            KEY_SEPARATOR,
+            *[
+                F.date_format(F.col(c), "yyyy-MM-dd")
+                if isinstance(k0, (dt.date, dt.datetime))
+                else F.col(c).cast("string")
+                for c, k0 in zip(self.partition_cols, keys[0])
+            ],
+        )
+        return composite.isin([KEY_SEPARATOR.join(_value_text(v) for v in k) for k in keys])
 
     def replace(
         self,
@@ -153,7 +166,7 @@ class SnapshotStore:
             return []
         run_id = run_id or uuid.uuid4().hex
         rows = df.where(self._keys_condition(keys))
-        observe = len(keys) <= MAX_OBSERVED_KEYS
+        observe = len(self.partition_cols) == 1 and len(keys) <= MAX_OBSERVED_KEYS
         if observe:
             observation = Observation(f"snapshot_rows_{uuid.uuid4().hex}")
             rows = rows.observe(
