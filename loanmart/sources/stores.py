@@ -194,36 +194,25 @@ class SnapshotStore:
         )
         empty = [k for k, n in zip(keys, counts) if n == 0]
         if empty:
-            # Only snapshots that exist on disk can hold stale rows; each is
-            # overwritten with an empty file, the small writes running as
-            # concurrent Spark jobs.
-            existing = self._existing_snapshot_dirs()
-            if existing:
-                stale = [k for k in empty if self._snapshot_name(k) in existing]
-            else:
-                # A store with no files yet gets empty files, so its schema
-                # can be read back.
-                stale = empty
-            if stale:
-                with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
-                    list(pool.map(lambda k: self._write_empty(k, data_schema), stale))
+            with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
+                if sum(counts) == 0:
+                    # Nothing was written: every requested snapshot gets an
+                    # empty file, so the store's schema can be read back.
+                    stale = empty
+                else:
+                    # Only snapshots already on disk can hold stale rows.
+                    on_disk = list(pool.map(self._has_files, empty))
+                    stale = [k for k, present in zip(empty, on_disk) if present]
+                list(pool.map(lambda k: self._write_empty(k, data_schema), stale))
         self._log(run_id, keys, counts)
         return list(zip(keys, counts))
 
-    def _existing_snapshot_dirs(self) -> set[str]:
-        """Snapshot directories that currently hold files (from one listing of the store)."""
+    def _has_files(self, key: Sequence) -> bool:
+        """Whether a snapshot directory exists and holds data files (lists that directory only)."""
         try:
-            files = self._reader().load(self.path).inputFiles()
+            return len(self._reader().load(self.snapshot_dir(key)).inputFiles()) > 0
         except AnalysisException:
-            return set()
-        depth = len(self.partition_cols)
-        dirs = set()
-        for f in files:
-            parts = f.split("/")[:-1]
-            tail = parts[-depth:]
-            if all("=" in p for p in tail):
-                dirs.add("/".join(tail))
-        return dirs
+            return False
 
     @staticmethod
     def _observed_counts(observation: Observation, n: int) -> list[int] | None:
