@@ -42,18 +42,22 @@ _STANDARD: dict[tuple, MedallionStores] = {}
 
 
 def extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered monthly extract, as text."""
     return read_extract(spark, table_path(sf_dir, "lms_loan_daily"))
 
 
 def update_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered update feed (restatements and late snapshots)."""
     return read_updates(spark, table_path(sf_dir, "lms_loan_updates"))
 
 
 def label_definitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered default-label definitions."""
     return read_label_definitions(spark, table_path(sf_dir, "label_definitions"))
 
 
 def run_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered table of requested job runs."""
     return read_run_requests(spark, table_path(sf_dir, "run_requests"))
 
 
@@ -187,130 +191,161 @@ def label_store_per_definition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- analysis
 def vintage_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bad-rate curve per month on book for loans started before 2024-01-01 (30+ dpd)."""
     return curves.vintage_analysis(standard_silver(spark, sf_dir))
 
 
 def final_installment_bads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flagged completed-loan cohort's rows at installment 10, bad and good alike."""
     return curves.final_installment_bads(standard_silver(spark, sf_dir))
 
 
 def vintage_curve_by_origination_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bad-rate curves split by origination month, to compare vintages."""
     return curves.vintage_curves_by_origination_month(standard_silver(spark, sf_dir))
 
 
 def bad_rate_curves_by_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bad-rate curve once for every dpd threshold a label definition uses."""
     distinct_dpd = label_definitions(spark, sf_dir).select("dpd").distinct()
     thresholds = [r.dpd for r in bounded_collect(distinct_dpd, 10_000, "dpd thresholds")]
     return curves.bad_rate_curves_by_threshold(standard_silver(spark, sf_dir), thresholds)
 
 
 def bad_rate_by_tenure_and_mob(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bad-rate curve split by loan tenure."""
     return curves.bad_rate_by_tenure_and_mob(standard_silver(spark, sf_dir))
 
 
 def ever_bad_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cumulative default curve: share of loans seen at each mob that were ever 30+ dpd by then."""
     return curves.ever_bad_curve(standard_silver(spark, sf_dir))
 
 
 def time_to_first_default(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each loan that reached 30+ dpd, the first snapshot, mob and dpd at which it did."""
     return curves.time_to_first_default(standard_silver(spark, sf_dir))
 
 
 def vintage_default_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vintage's cumulative default rate projected to the longest observed mob (chain ladder)."""
     return curves.vintage_default_projection(standard_silver(spark, sf_dir))
 
 
 def label_rate_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled rows, bad rows and bad rate per label definition and snapshot date."""
     per_def = label_store_per_definition(spark, sf_dir)
     return portfolio.label_rate_by_snapshot(per_def)
 
 
 def delinquency_bucket_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Arrears ageing per date: rows, balance and overdue amount per dpd bucket."""
     return portfolio.delinquency_bucket_summary(standard_silver(spark, sf_dir))
 
 
 def roll_rate_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month-to-month transition counts and shares between dpd buckets."""
     return portfolio.roll_rate_matrix(standard_silver(spark, sf_dir))
 
 
 def cure_rate_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of 30+ dpd loans that are fully current the next month, per date."""
     return portfolio.cure_rate_by_snapshot(standard_silver(spark, sf_dir), STANDARD_DATES)
 
 
 def portfolio_summary_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, rows, balance, arrears and 30+ dpd loans per snapshot date."""
     return portfolio.portfolio_summary_by_snapshot(standard_silver(spark, sf_dir))
 
 
 def origination_volume_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """New loans and principal per origination month, from month-on-book-zero rows."""
     return portfolio.origination_volume_by_month(standard_silver(spark, sf_dir))
 
 
 def customer_exposure_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, balance, arrears and worst dpd per borrower on the last month of the window."""
     snapshot = standard_stores(spark, sf_dir).silver.read_snapshot(STANDARD_DATES[-1])
     return portfolio.customer_exposure(snapshot)
 
 
 def customer_label_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled and bad loans per borrower under the standard label."""
     return portfolio.customer_label_summary(standard_gold(spark, sf_dir))
 
 
 def loan_latest_snapshot(spark: SparkSession, sf_dir: str, as_of: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+    """Each loan's most recent (worst) row on or before the as-of date."""
     return portfolio.loan_latest_snapshot(standard_silver(spark, sf_dir), as_of)
 
 
 def panel_gap_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans whose monthly history misses month starts between first and last snapshot."""
     return portfolio.panel_gap_report(standard_silver(spark, sf_dir))
 
 
 def installment_sequence_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows whose installment number disagrees with the months since the loan started."""
     return portfolio.installment_sequence_anomalies(standard_silver(spark, sf_dir))
 
 
 def top_customers_by_arrears(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten borrowers with the largest arrears on each date."""
     return portfolio.top_customers_by_arrears(standard_silver(spark, sf_dir))
 
 
 def distinct_customers_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact distinct borrowers and loans per snapshot date."""
     return portfolio.distinct_customers_by_snapshot(standard_silver(spark, sf_dir))
 
 
 def approx_distinct_customers_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct borrowers per date with a fixed-size sketch per date."""
     return portfolio.approx_distinct_customers_by_snapshot(standard_silver(spark, sf_dir))
 
 
 def approx_dpd_quantiles_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of dpd per date."""
     return portfolio.approx_dpd_quantiles_by_snapshot(standard_silver(spark, sf_dir))
 
 
 def write_off_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans 90+ dpd with a balance outstanding at their latest snapshot."""
     return portfolio.write_off_candidates(standard_silver(spark, sf_dir))
 
 
 def payment_coverage_by_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Amounts due and paid per date and the share paid."""
     return portfolio.payment_coverage_by_snapshot(standard_silver(spark, sf_dir))
 
 
 def credit_balance_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and loans in credit (negative arrears) per date, with the credit held."""
     return portfolio.credit_balance_report(standard_silver(spark, sf_dir))
 
 
 def label_rate_by_amount_band(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of bad standard labels by loan size band."""
     return portfolio.label_rate_by_amount_band(standard_silver(spark, sf_dir))
 
 
 def borderline_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Standard-label rows marked good although in arrears, with the reason."""
     return portfolio.borderline_labels(standard_silver(spark, sf_dir))
 
 
 def label_definition_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cross-tabulation of 30 and 90 dpd labels at month on book 6."""
     return portfolio.label_definition_agreement(standard_silver(spark, sf_dir))
 
 
 def concurrent_loans_per_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Borrowers with two or more loans on the same date, with their balance."""
     return portfolio.concurrent_loans_per_customer(standard_silver(spark, sf_dir))
 
 
 def first_missed_month_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Snapshot rows and loans by the month their first missed installment fell in."""
     return portfolio.first_missed_month_cohorts(standard_silver(spark, sf_dir))
 
 
@@ -323,19 +358,23 @@ def source_row_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_snapshot_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loan snapshots delivered more than once, exact repeats versus conflicting versions."""
     return quality.duplicate_snapshot_report(extract(spark, sf_dir))
 
 
 def customer_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Borrower keys written several ways that differ only in case or surrounding spaces."""
     return quality.customer_id_variants(extract(spark, sf_dir))
 
 
 # ------------------------------------------------------------------ updates
 def updates_latest_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest delivered version of each loan snapshot in the update feed."""
     return updates.latest_versions(update_feed(spark, sf_dir))
 
 
 def late_update_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Update messages that arrived more than 35 days after their snapshot date."""
     return updates.late_updates(update_feed(spark, sf_dir))
 
 
@@ -386,6 +425,7 @@ def apply_updates(
 
 
 def silver_upsert_from_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The silver store after the update feed's latest versions are merged in."""
     return upsert_stores(spark, sf_dir).silver.read()
 
 
@@ -402,12 +442,14 @@ def label_store_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- requests
 def run_request_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Status of each run request and the dates it would process, before any data is read."""
     return requests.dispatch_requests(run_requests(spark, sf_dir), label_definitions(spark, sf_dir)).select(
         "request_id", "status", "first_date", "n_dates", "date_token"
     )
 
 
 def month_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The month starts each valid backfill request covers."""
     return requests.request_calendar(run_requests(spark, sf_dir))
 
 
@@ -432,14 +474,17 @@ def bronze_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ sampling and models
 def loan_level_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A reproducible sample of about one loan in ten, every row of each chosen loan."""
     return modelling.loan_level_sample(standard_silver(spark, sf_dir), fraction, seed)
 
 
 def sampled_bad_rate_curve(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """The bad-rate curve estimated from the loan-level sample."""
     return modelling.sampled_bad_rate_curve(standard_silver(spark, sf_dir), fraction, seed)
 
 
 def roll_rate_steady_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long-run bucket shares if the window's roll rates continued unchanged."""
     return modelling.roll_rate_steady_state(standard_silver(spark, sf_dir), STANDARD_DATES[-1])
 
 
@@ -481,6 +526,7 @@ def default_score_current_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def loan_behaviour_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans grouped by repayment behaviour (k-means on behaviour features)."""
     return modelling.loan_behaviour_clusters(standard_silver(spark, sf_dir))
 
 
