@@ -1,36 +1,25 @@
-"""Session helpers: recommended settings and the shared working folder."""
+"""The working folder that the driver and all executors share."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for. Adaptive execution coalesces the small
-# shuffles of report queries and splits skewed partitions at run time.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply :data:`RECOMMENDED_CONF` to a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Working stores and stream progress live there so that every executor sees
-    them and they survive the loss of any one machine.
+    them and they survive the loss of any one machine. A session that runs in one
+    process on this machine and names no folder gets a temporary one.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loanmart-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared working folder: set spark.checkpoint.dir (or call "
