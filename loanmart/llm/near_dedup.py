@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sizes = distinct.select(F.col("doc_id").alias("id"), "n_shingles")
     members = materialise(maybe.join(sizes, "id").withColumnRenamed("component", "group"), "candidates")
     weights = members.groupBy("group").agg(F.sum("n_shingles").alias("weight"))
-    whole = members.join(weights, "group").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    # The candidates grow with the corpus, so they are never broadcast: texts are sorted and merged at any size.
+    whole = members.join(weights, "group").join(texts.withColumnRenamed("doc_id", "id").hint("merge"), "id")
     found = connected_components(
         link_groups(whole.withColumnRenamed("text", "data"), SHINGLES_PER_UNIT, _link_texts(shingle_words, percent))
     )
