@@ -18,6 +18,7 @@ from loanmart.llm.exact_dedup import exact_dedup
 from loanmart.llm.near_dedup import near_duplicates
 from loanmart.llm.source_mixing import mix_sources
 from loanmart.llm.token_counts import count_tokens
+from loanmart.llm.toxicity import fit_toxicity, score_toxicity
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -63,3 +64,10 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix of 150% of the corpus, its sources weighing 3, 1, 2 in turn."""
     return mix_sources(documents(spark, folder), SOURCE_WEIGHTS, share=1.5, passes=2)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).withColumn("held_out", held_out)
