@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from loanmart.llm.byte_bpe import decode_ids, encode_texts
 from loanmart.llm.exact_dedup import exact_dedup
+from loanmart.llm.language_model import score_texts
+from loanmart.llm.line_rules import apply_line_rules
 from loanmart.llm.near_dedup import near_duplicates
+from loanmart.llm.quality_classifier import score_quality
+from loanmart.llm.secret_scan import find_secrets
 from loanmart.llm.source_mixing import mix_sources
 from loanmart.llm.token_counts import count_tokens
 from loanmart.llm.toxicity import fit_toxicity, score_toxicity
@@ -71,3 +75,36 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).withColumn("held_out", held_out)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = documents(spark, folder)
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the known forms."""
+    found = find_secrets(documents(spark, folder))
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select(
+        "doc_id", of("assign"), of("access"), of("hex"), of("entropy"),
+        F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document and whether it stays once its host's boilerplate is removed."""
+    return apply_line_rules(documents(spark, folder), host="source")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return score_quality(documents(spark, folder), labels.where(~held_out)).withColumn("held_out", held_out)
