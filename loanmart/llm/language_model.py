@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loanmart.llm.text import materialise, utf8
 
-FILTER_MB = 48
+FILTER_MB = 32  # a power of two
 PROBES = 8  # bits for a level of an n-gram; with 12 bits of room each, 0.3 % of other levels seem set
 BITS_PER_LEVEL = 12
 SEGMENTS = 64  # of the filter, by the highest bits of an n-gram's hash
@@ -35,7 +35,7 @@ PAIR_SHARE = 0.1  # of a probability that comes from the pair with the token bef
 FREQUENT_SHARE = 1e-6
 END = b"\n"  # the token after the last word; no word holds white space
 REMEMBERED = 500_000
-TOKENS_AT_ONCE = 200_000
+TOKENS_AT_ONCE = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,6 +48,35 @@ class _Hashes(dict):
         return value
 
 
+class _Numbers(dict):
+    """Numbers words as they come, the end first, with their hashes and known counts as arrays."""
+
+    def __init__(self, known: dict[bytes, int]) -> None:
+        super().__init__()
+        self.known = known
+        self.hashes, self.counts = np.zeros(REMEMBERED + TOKENS_AT_ONCE, np.uint64), np.zeros(REMEMBERED + TOKENS_AT_ONCE, np.int64)
+        self._restart()
+
+    def _restart(self) -> None:
+        self.clear()
+        self.words: list[bytes] = []
+        self[END]
+
+    def __missing__(self, word: bytes) -> int:
+        number = len(self.words)
+        if number == len(self.hashes):  # a single text with very many words
+            self.hashes, self.counts = np.append(self.hashes, self.hashes * 0), np.append(self.counts, self.counts * 0)
+        self.words.append(word)
+        self.hashes[number], self.counts[number] = xxhash.xxh3_64_intdigest(word), self.known.get(word, 0)
+        self[word] = number
+        return number
+
+    def of(self, block: list[list[bytes]]) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self._restart()
+        return np.fromiter((self[w] for text in block for w in text), np.int64, sum(map(len, block)))
+
+
 def tokens(text: bytes) -> list[bytes]:
     """The text's words with A-Z in lower case, then one end."""
     return [*text.lower().split(), END]
@@ -59,12 +88,11 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
-def _addresses(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The bit positions (n, PROBES) of one level of n-grams within their segments."""
+def _places(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First bit and stride of one level of n-grams; its bits lie at multiples of the stride."""
     base = (hashes ^ np.uint64((level + 1) * 0xD6E8FEB86659FD93 % 2**64)) * _MIX
     base ^= base >> np.uint64(29)
-    step = (base >> np.uint64(33)) | np.uint64(1)
-    return ((base >> np.uint64(8))[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(bits)
+    return base >> np.uint64(8), (base >> np.uint64(33)) | np.uint64(1)
 
 
 class CountFilter:
@@ -76,11 +104,16 @@ class CountFilter:
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The largest stored power of two that each n-gram's count reaches, or 0."""
         found, open_, level = np.zeros(len(hashes)), np.arange(len(hashes)), self.lowest
+        size = self.segments.shape[1]
+        last, flat = np.uint64(8 * size - 1), self.segments.reshape(-1)
         while len(open_):
             own = hashes[open_]
-            at = _addresses(own, level, self.segments.shape[1] * 8)
-            held = self.segments[(own >> np.uint64(58)).astype(np.int64)[:, None], (at >> np.uint64(3)).astype(np.int64)]
-            open_ = open_[((held >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)]
+            at, stride = _places(own, level)
+            start = (own >> np.uint64(58)) * np.uint64(size)
+            for _ in range(PROBES):  # most absent n-grams are out after a probe or two
+                bit = at & last
+                held = (flat[start + (bit >> np.uint64(3))] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                open_, at, stride, start = open_[held], at[held] + stride[held], stride[held], start[held]
             found[open_] = 2.0**level
             level += 1
         return found
@@ -174,10 +207,10 @@ def build_filter(train: DataFrame, n_tokens: int, filter_mb: int = FILTER_MB) ->
     ngrams = materialise(_count_ngrams(train, parts), "ngram-levels")
     sums = ngrams.select(F.posexplode("histogram").alias("level", "n")).groupBy("level").agg(F.sum("n").alias("n"))
     histogram = {r["level"]: r["n"] for r in sums.collect()}
-    room, lowest = filter_mb * 8_000_000 // BITS_PER_LEVEL, 1
+    room, lowest = (filter_mb << 23) // BITS_PER_LEVEL, 1
     while sum(n * (level - lowest + 1) for level, n in histogram.items() if level >= lowest) > room:
         lowest += 1
-    size = filter_mb * 1_000_000 // SEGMENTS
+    size = (filter_mb << 20) // SEGMENTS
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +226,9 @@ def build_filter(train: DataFrame, n_tokens: int, filter_mb: int = FILTER_MB) ->
         levels = np.frombuffer(b"".join(table["levels"].to_pylist()), np.uint8)
         bits = np.zeros(size * 8, bool)
         for level in range(lowest, int(levels.max(initial=0)) + 1):
-            bits[_addresses(hashes[levels >= level], level, len(bits)).ravel().astype(np.int64)] = True
+            at, stride = _places(hashes[levels >= level], level)
+            for probe in range(PROBES):
+                bits[(at + np.uint64(probe) * stride) & np.uint64(len(bits) - 1)] = True
         return pa.table({"segment": [table["segment"][0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     # What is kept has a proven size, so each segment's share of it fits into a task and the filter into the driver.
@@ -226,31 +261,33 @@ def score_texts(docs: DataFrame, is_training: Column, filter_mb: int = FILTER_MB
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with what frequent words and pairs give to a text, and one for each of its rare words."""
-        known, ngrams, memory = common.value, CountFilter(segments.value, lowest), _Hashes()
-        end = known.get(END, 0)
+        ngrams, memory = CountFilter(segments.value, lowest), _Numbers(common.value)
         for batch in batches:
-            ids, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            types = (batch.schema.field(0).type, pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.float64())
+            rows = batch.column(1).to_numpy()
             for first, block in _in_blocks(batch.column(2)):
-                hashes, pairs = _ngram_hashes(block, memory)
-                counts = np.fromiter((known.get(w, 0) for text in block for w in text), np.int64, len(hashes))
+                numbers = memory.of(block)
+                hashes, counts = memory.hashes[numbers], memory.counts[numbers]
+                pairs = pair_hashes(np.concatenate([[memory.hashes[0]], hashes]))
                 # At most this often: exact for frequent words, the next power of two for the others.
                 most, rare = counts.astype(float), np.flatnonzero(counts == 0)
                 most[rare] = 2 * np.maximum(ngrams.counts(hashes[rare]), 2.0 ** (lowest - 1))
-                before = np.append(float(max(end, 1)), most[:-1])
+                before = np.append(float(max(memory.counts[0], 1)), most[:-1])
                 pair = np.minimum(ngrams.counts(pairs), before) / before
                 gain = np.log10(1 - PAIR_SHARE + PAIR_SHARE * pair * scale / (most + SMOOTHING))
                 base = np.where(counts > 0, np.log10((counts + SMOOTHING) / scale), 0.0)
-                starts = np.cumsum([0, *map(len, block)])[:-1]
-                sums = [np.add.reduceat(x, starts) for x in (base, counts > 0, gain)]
-                out: list[tuple] = []
-                for i, (text, start) in enumerate(zip(block, starts)):
-                    id_, row = ids[first + i], rows[first + i]
-                    # No word starts with a space: this key meets nothing and is spread evenly.
-                    out.append((id_, row, b" %d" % row, len(text), float(sums[0][i]), int(sums[1][i]), float(sums[2][i])))
-                    some = Counter(w for w, n in zip(text, counts[start : start + len(text)].tolist()) if not n)
-                    out.extend((id_, row, w, n, None, None, None) for w, n in some.items())
-                types = (batch.schema.field(0).type, pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+                lengths = np.array([len(text) for text in block])
+                starts = np.cumsum(lengths) - lengths
+                own = rows[first : first + len(block)]
+                # No word starts with a space: these keys meet nothing and are spread evenly.
+                whole = [batch.column(0).slice(first, len(block)), own, [b" %d" % r for r in own], lengths]
+                whole += [np.add.reduceat(x, starts) for x in (base, (counts > 0).astype(np.int64), gain)]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(whole, types)], names=names)
+                text = np.repeat(np.arange(len(block)), lengths)[rare]
+                keys, n = np.unique(text << 32 | numbers[rare], return_counts=True)
+                text, word = keys >> 32, [memory.words[i] for i in (keys & 0xFFFFFFFF).tolist()]
+                some = [batch.column(0).take(pa.array(first + text)), pa.array(own[text]), pa.array(word, pa.binary()), pa.array(n)]
+                yield pa.RecordBatch.from_arrays([*some, *(pa.nulls(len(n), t) for t in types[4:])], names=names)
 
     names = ["doc_id", "row", "word", "n", "base", "known", "gain"]
     kind = docs.schema["doc_id"].dataType.simpleString()
