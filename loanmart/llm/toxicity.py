@@ -97,14 +97,27 @@ class _Matcher(dict):
             for letter in term:
                 node = node.setdefault(letter, {})
             node[None] = len(term)
-        self.longest = max(map(len, model.terms), default=0) + 1
-        # One edit leaves a term's first two or last three letters as they are.
-        self.heads, self.tails = {t[:2] for t in model.terms}, {t[-3:] for t in model.terms}
+        # One edit leaves one half of a term as it is. By a word's length: the halves that
+        # terms of about that length have, as (letters, beginnings) and (letters, endings).
+        halves: dict[int, tuple[dict, dict]] = {}
+        for term in model.terms:
+            cut = len(term) // 2
+            for length in range(len(term) - 1, len(term) + 2):
+                heads, tails = halves.setdefault(length, ({}, {}))
+                heads.setdefault(cut, set()).add(term[:cut])
+                tails.setdefault(len(term) - cut, set()).add(term[cut:])
+        self.halves = {n: (list(heads.items()), list(tails.items())) for n, (heads, tails) in halves.items()}
 
     def spelt(self, part: str) -> int:
-        if len(part) > self.longest or not (part[:2] in self.heads or part[-3:] in self.tails):
-            return 0
-        return spell(part, self.trie)
+        """As ``spell``, for the few words that share half of a term."""
+        heads, tails = self.halves.get(len(part), ((), ()))
+        for n, known in heads:
+            if part[:n] in known:
+                return spell(part, self.trie)
+        for n, known in tails:
+            if part[-n:] in known:
+                return spell(part, self.trie)
+        return 0
 
     def __missing__(self, word: bytes) -> int:
         kind = 0
