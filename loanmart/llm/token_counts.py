@@ -125,18 +125,23 @@ class TokenCounter(dict):
         self.words = WordTransducer(list(model["vocab"]), merges, model.get("end_of_word_suffix") or "")
 
     def __missing__(self, piece: bytes) -> int:
-        text = piece.decode("utf-8", "replace")
-        plain = self.special.split(text)
-        total = len(plain) - 1
-        for part in plain:
-            if part:
-                total += sum(self.words.count(word) for word, _ in self.cut(self.normalise(part)) if word)
+        total = self._count(piece.decode("utf-8", "replace"))
         if len(piece) <= REMEMBERED_WORD_BYTES:
             if len(self) > REMEMBERED:
                 self.clear()
             self[piece] = total
         return total
 
+    def _count(self, text: str) -> int:
+        if text.isascii() and text.isalpha():  # one word, whose letters are their own bytes
+            return self.words.count(self.normalise(text))
+        word = text.rstrip(".,!?;:")
+        if word != text and word[-1:].isalpha():  # marks after a letter are a word of their own
+            return self[word.encode()] + self[text[len(word) :].encode()]
+        plain = self.special.split(text)
+        words = (word for part in plain if part for word, _ in self.cut(self.normalise(part)))
+        return len(plain) - 1 + sum(self.words.count(word) for word in words if word)
+
     def text(self, text: bytes) -> int:
         return sum(map(self.__getitem__, text.split()))
 
