@@ -121,9 +121,11 @@ def decode_ids(encoded: DataFrame, rank_lines: bytes, pattern: str = SPLIT_PATTE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_lines, pattern)
         tokens = encoding.token_byte_values()
-        by_id = dict(zip((encoding.encode_single_token(t) for t in tokens), tokens))
+        by_id = dict(zip((encoding.encode_single_token(t) for t in tokens), tokens)).__getitem__
         for batch in batches:
-            texts = [b"".join(map(by_id.__getitem__, ids.as_py() or ())) for ids in batch.columns[-1]]
+            ids = batch.columns[-1].flatten().to_numpy()
+            ends = np.cumsum(batch.columns[-1].value_lengths().fill_null(0).to_numpy())
+            texts = [b"".join(map(by_id, part.tolist())) for part in np.split(ids, ends[:-1])] if len(ends) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
