@@ -136,7 +136,7 @@ class TokenCounter(dict):
         if text.isascii() and text.isalpha():  # one word, whose letters are their own bytes
             return self.words.count(self.normalise(text))
         word = text.rstrip(".,!?;:")
-        if word != text and word[-1:].isalpha():  # marks after a letter are a word of their own
+        if word != text and word[-1:].lower().isalpha():  # marks after a letter are a word of their own
             return self[word.encode()] + self[text[len(word) :].encode()]
         plain = self.special.split(text)
         words = (word for part in plain if part for word, _ in self.cut(self.normalise(part)))
