@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ARG_PATTERN = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_ARG_PATTERN = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 
 
 def parse_date_argument(text: str) -> dt.date:
@@ -19,7 +19,7 @@ def parse_date_argument(text: str) -> dt.date:
     """
     if not isinstance(text, str):
         raise ValueError(f"snapshot date must be YYYY-MM-DD text, got {text!r}")
-    match = _ARG_PATTERN.match(text)
+    match = _ARG_PATTERN.fullmatch(text)
     if match is None:
         raise ValueError(f"snapshot date must be YYYY-MM-DD, got {text!r}")
     year, month, day = (int(part) for part in match.groups())

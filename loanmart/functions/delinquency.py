@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# add_months fails outside the representable date range; a count of missed
-# installments beyond a million years of months gives no first missed date.
-MAX_MISSED_MONTHS = 12_000_000
+# A date reaches back 5.8 million years; more missed months than that have no first date.
+MAX_MISSED_MONTHS = 70_000_000
 
 # Days-past-due buckets used by the ageing and roll-rate reports, in order.
 DPD_BUCKETS = ["current", "1-29", "30-59", "60-89", "90+", "unknown"]

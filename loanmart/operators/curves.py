@@ -7,7 +7,6 @@ and shuffles one small row per (task, group); the silver rows never move.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,32 +85,22 @@ def vintage_curves_by_origination_month(
 
 def bad_rate_curves_by_threshold(
     silver: DataFrame,
-    thresholds: Sequence[int],
+    thresholds: DataFrame,
     cutoff: dt.date = STANDARD_CUTOFF,
 ) -> DataFrame:
-    """The curve once per threshold, from a single pass over the cohort.
+    """The curve once per threshold, a column ``dpd_threshold``, from a single pass over the cohort.
 
-    Each threshold is one conditional count in the same aggregation; the
-    per-mob results are then unpivoted to (dpd_threshold, mob, bad_rate).
+    The cohort is first counted per month on book and days past due. That small table
+    meets each threshold it reaches; a row without loans that reaches every threshold
+    keeps the months whose rate is 0.
     """
-    thresholds = sorted({int(t) for t in thresholds})
-    cohort = completed_loans(silver, cutoff)
-    if not thresholds:
-        return cohort.sparkSession.createDataFrame([], "dpd_threshold int, mob int, bad_rate double")
-    aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(F.col("dpd") >= t).alias(f"bad_{i}") for i, t in enumerate(thresholds)
-    ]
-    per_mob = cohort.groupBy("mob").agg(*aggs)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(t).alias("dpd_threshold"), F.col(f"bad_{i}").alias("bad"))
-            for i, t in enumerate(thresholds)
-        ]
-    )
-    return per_mob.select("mob", "rows", F.explode(pairs).alias("p")).select(
-        F.col("p.dpd_threshold").cast("int").alias("dpd_threshold"),
-        "mob",
-        (F.col("p.bad") / F.col("rows")).alias("bad_rate"),
+    counts = completed_loans(silver, cutoff).groupBy("mob", "dpd").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("mob").agg(F.sum("n").alias("rows"))
+    every = totals.select("mob", F.lit(2**31 - 1).alias("dpd"), F.lit(0).cast("long").alias("n"))
+    reached = counts.union(every).join(thresholds, F.col("dpd") >= F.col("dpd_threshold"))
+    bad = reached.groupBy("dpd_threshold", "mob").agg(F.sum("n").alias("bad"))
+    return bad.join(totals, bad["mob"].eqNullSafe(totals["mob"])).select(
+        "dpd_threshold", bad["mob"], (F.col("bad") / F.col("rows")).alias("bad_rate")
     )
 
 

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.labels import default_flag, label_definition_column, label_definition_name
-from loanmart.operators.sizing import broadcast_if_small
 
 GOLD_COLUMNS = ["loan_id", "Customer_ID", "label", "label_def", "snapshot_date"]
 GOLD_DDL = "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
 
-# Definitions small enough to ship to every task instead of shuffling silver.
-MAX_BROADCAST_DEFINITIONS = 10_000
-
 
 def label_rows(silver: DataFrame, dpd: int, mob: int) -> DataFrame:
     """Label every silver row sitting at month on book ``mob``.
@@ -34,8 +30,7 @@ def label_rows_for_definitions(silver: DataFrame, definitions: DataFrame) -> Dat
     """Label silver under many definitions in one pass.
 
     Each silver row meets the definitions that take their label at its mob
-    (an equi-join on mob). The definitions table is tiny and its size is
-    checked before it is broadcast; beyond the bound it is joined by shuffle.
+    (an equi-join on mob).
     Output: label_def_id plus the gold columns.
     """
     defs = definitions.select(
@@ -43,7 +38,6 @@ def label_rows_for_definitions(silver: DataFrame, definitions: DataFrame) -> Dat
         F.col("dpd").alias("def_dpd"),
         F.col("mob").alias("def_mob"),
     )
-    defs = broadcast_if_small(defs, MAX_BROADCAST_DEFINITIONS)
     joined = silver.join(defs, silver["mob"] == defs["def_mob"], "inner")
     return joined.select(
         "label_def_id",

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.calendar import date_token, month_start_sequence, months_between_starts
 from loanmart.functions.parse import loose_date
-from loanmart.operators.sizing import broadcast_if_small
-
-MAX_BROADCAST_DEFINITIONS = 10_000
 
 
 def dispatch_requests(requests: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -34,7 +31,6 @@ def dispatch_requests(requests: DataFrame, definitions: DataFrame) -> DataFrame:
         }
     )
     defs = definitions.select(F.col("label_def_id").alias("_def_id")).distinct()
-    defs = broadcast_if_small(defs, MAX_BROADCAST_DEFINITIONS)
     joined = dated.join(defs, dated["label_def_id"] == defs["_def_id"], "left")
     status = (
         F.when(~F.col("_dates_ok"), "invalid_date")

@@ -1,22 +1,8 @@
-"""Guarded broadcasts: ship a side to every task only when its size is proven small."""
+"""Collect small tables after checking that they are small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_BROADCAST_ROWS = 10_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:

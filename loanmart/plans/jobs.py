@@ -20,7 +20,7 @@ from loanmart.functions.calendar import month_starts
 from loanmart.operators import curves, modelling, portfolio, quality, requests, updates
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
-from loanmart.operators.sizing import bounded_collect, broadcast_if_small
+from loanmart.operators.sizing import bounded_collect
 from loanmart.plans import medallion
 from loanmart.plans.medallion import MedallionStores
 from loanmart.session import workspace
@@ -186,7 +186,7 @@ def label_store_per_definition(spark: SparkSession, sf_dir: str) -> DataFrame:
         ),
     )
     gold = stores.gold.read().where(F.col("snapshot_date").isin(STANDARD_DATES))
-    return gold.join(broadcast_if_small(names), "label_def").select("label_def_id", *GOLD_COLUMNS)
+    return gold.join(names, "label_def").select("label_def_id", *GOLD_COLUMNS)
 
 
 # ----------------------------------------------------------------- analysis
@@ -207,8 +207,7 @@ def vintage_curve_by_origination_month(spark: SparkSession, sf_dir: str) -> Data
 
 def bad_rate_curves_by_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bad-rate curve once for every dpd threshold a label definition uses."""
-    distinct_dpd = label_definitions(spark, sf_dir).select("dpd").distinct()
-    thresholds = [r.dpd for r in bounded_collect(distinct_dpd, 10_000, "dpd thresholds")]
+    thresholds = label_definitions(spark, sf_dir).select(F.col("dpd").alias("dpd_threshold")).distinct()
     return curves.bad_rate_curves_by_threshold(standard_silver(spark, sf_dir), thresholds)
 
 
@@ -410,7 +409,11 @@ def apply_updates(
     silver and gold snapshots of those dates are replaced, all others are left
     as they are. Re-running with the same feed rewrites the same rows.
     """
-    latest = updates.latest_versions(feed)
+    # Written once: the touched dates and the merge both read it.
+    spark, path = stores.spark, workspace(stores.spark, "latest-updates")
+    found = updates.latest_versions(feed)
+    found.write.parquet(path)
+    latest = spark.read.schema(found.schema).parquet(path)
     touched_rows = bounded_collect(
         updates.updated_dates(latest).where(F.col("snapshot_date").isin(list(dates))), len(dates), "dates"
     )

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from loanmart.functions.calendar import month_starts, parse_date_argument
 from loanmart.functions.labels import label_definition_name
-from loanmart.operators.gold import GOLD_COLUMNS, label_rows, label_rows_for_definitions
-from loanmart.operators.silver import SILVER_COLUMNS, to_silver
+from loanmart.operators.gold import GOLD_COLUMNS, GOLD_DDL, label_rows, label_rows_for_definitions
+from loanmart.operators.silver import SILVER_COLUMNS, SILVER_DDL, to_silver
 from loanmart.sources.extract import SOURCE_COLUMNS
 from loanmart.operators.sizing import bounded_collect
 from loanmart.sources.stores import SnapshotStore
@@ -31,14 +31,6 @@ MAX_DEFINITIONS = 10_000
 
 LAYERS = ("bronze", "silver", "gold")
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
-
 class MedallionStores:
     """The three layer stores under one root folder.
 
@@ -61,13 +53,14 @@ class MedallionStores:
             text_columns=True,
         )
         self.silver = SnapshotStore(
-            spark, f"{self.root}/silver/loan_daily", columns=SILVER_COLUMNS
+            spark, f"{self.root}/silver/loan_daily", columns=SILVER_COLUMNS, ddl=SILVER_DDL
         )
         self.gold = SnapshotStore(
             spark,
             f"{self.root}/gold/label_store",
             partition_cols=("label_def", "snapshot_date"),
             columns=GOLD_COLUMNS,
+            ddl=GOLD_DDL,
         )
 
     def gold_for(self, dpd: int, mob: int) -> DataFrame:
@@ -98,7 +91,7 @@ def build_silver(stores: MedallionStores, dates: Sequence[dt.date], run_id: str
     """Type the bronze snapshots of ``dates`` and store them in silver."""
     texts = [_iso(d) for d in dates]
     bronze = stores.bronze.read_snapshots(texts)
-    return stores.silver.replace(to_silver(bronze), list(dates), run_id=run_id)
+    return stores.silver.replace(to_silver(bronze), list(dates), run_id=run_id, rebalance=False)
 
 
 def build_gold(
@@ -300,7 +293,9 @@ def build_gold_per_definition(
     """
     target = target or stores
     silver = stores.silver.read_snapshots(list(dates))
-    labelled = label_rows_for_definitions(silver, definitions)
+    # Definitions that agree in threshold and month share one store, filled once.
+    kinds = definitions.groupBy("dpd", "mob").agg(F.min("label_def_id").alias("label_def_id"))
+    labelled = label_rows_for_definitions(silver, kinds)
     names = [
         label_definition_name(r.dpd, r.mob)
         for r in bounded_collect(definitions.select("dpd", "mob").distinct(), MAX_DEFINITIONS, "label definitions")

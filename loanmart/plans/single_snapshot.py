@@ -18,13 +18,13 @@ from pyspark.sql import SparkSession
 
 from loanmart.functions.calendar import parse_date_argument
 from loanmart.plans.medallion import MedallionStores, bronze_ingest
-from loanmart.sources.extract import read_extract
+from loanmart.sources.extract import read_delivery
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description="Land one snapshot date of the loan extract in bronze.")
     parser.add_argument("--snapshotdate", required=True, help="snapshot date, YYYY-MM-DD")
-    parser.add_argument("--source", required=True, help="path of the delivered extract (Parquet text table)")
+    parser.add_argument("--source", required=True, help="path of the delivered extract (headed .csv or Parquet text table)")
     parser.add_argument("--store", required=True, help="root folder of the layer stores")
     parser.add_argument("--bronze-format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
@@ -38,7 +38,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land the date and return the number of rows now stored for it."""
     stores = MedallionStores(spark, args.store, bronze_format=args.bronze_format)
-    landed = bronze_ingest(spark, read_extract(spark, args.source), stores, args.snapshotdate)
+    landed = bronze_ingest(spark, read_delivery(spark, args.source), stores, args.snapshotdate)
     return landed.count()
 
 

@@ -48,7 +48,17 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     Source columns come first in delivery order; any extra delivered column
     follows unchanged.
     """
-    df = spark.read.parquet(path)
+    return _in_order(spark.read.parquet(path), path)
+
+
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The extract as text from a headed CSV file (a path ending in ``.csv``) or a Parquet table."""
+    if path.rstrip("/").endswith(".csv"):
+        return _in_order(read_source_csv(spark, path, infer_schema=False), path)
+    return read_extract(spark, path)
+
+
+def _in_order(df: DataFrame, path: str) -> DataFrame:
     missing = [c for c in SOURCE_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"extract at {path} lacks columns {missing}")

@@ -6,11 +6,9 @@ snapshots it is responsible for and :meth:`SnapshotStore.replace` rewrites
 exactly those in a single Spark write:
 
 * rows go out with dynamic partition overwrite, so other snapshots are untouched;
-* per-snapshot row counts are observed on the write itself (no second pass);
-* a requested snapshot that received no rows is overwritten with an empty
-  file if it exists on disk, so a re-run that finds nothing does not leave
-  stale rows behind; "ran, empty" stays distinguishable from "never ran"
-  through the load log;
+* which snapshots received rows is observed on the write itself; every other
+  requested snapshot is overwritten with an empty file, so a re-run that finds
+  nothing leaves no stale rows behind;
 * one line per snapshot is appended to the store's ``_loads`` log, which
   audits row counts and lets an interrupted backfill tell finished layers
   from unfinished ones.
@@ -27,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +46,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "nullValue": "\\N",
     "emptyValue": "",
+    "enforceSchema": "false",  # check every file's own header
 }
 
 LOAD_LOG_SCHEMA = T.StructType(
@@ -60,11 +59,6 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
-# Up to this many snapshots per write (keyed by one column), row counts are
-# observed on the write itself, one conditional count each; otherwise they
-# are counted from the store afterwards, reading only the written partitions.
-MAX_OBSERVED_KEYS = 64
-
 # Joins the values of a multi-column snapshot key into one text key.
 KEY_SEPARATOR = "\u0001"
 
@@ -95,6 +89,7 @@ class SnapshotStore:
         partition_cols: Sequence[str] = ("snapshot_date",),
         columns: Sequence[str] | None = None,
         text_columns: bool = False,
+        ddl: str | None = None,
     ):
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unsupported store format {fmt!r}")
@@ -106,6 +101,8 @@ class SnapshotStore:
         # For text stores the partition values come back as strings, exactly
         # as they were written.
         self.text_columns = text_columns
+        # The types an empty store reads back with; text if not given.
+        self.ddl = ddl
 
     # ------------------------------------------------------------------ paths
     def snapshot_dir(self, key: Sequence) -> str:
@@ -146,7 +143,7 @@ class SnapshotStore:
         df: DataFrame,
         keys: Iterable,
         run_id: str | None = None,
-        rebalance: bool | None = None,
+        rebalance: bool = True,
     ) -> list[tuple[tuple, int]]:
         """Replace the snapshots named by ``keys`` with the matching rows of ``df``.
 
@@ -154,29 +151,20 @@ class SnapshotStore:
         is accepted when there is one partition column). Rows of other
         snapshots are ignored. Returns ``[(key, row_count), ...]``.
 
-        ``rebalance`` adds an adaptive shuffle on the partition columns so the
-        write is spread over the cluster in evenly sized files. Left as None,
-        it is used only when the input has fewer partitions than the
-        cluster's default parallelism (a few large input files); input that
-        is already split into many partitions is written by a single
-        map-only stage with no shuffle.
+        ``rebalance`` adds an adaptive shuffle on the partition columns, so each
+        snapshot gets a few evenly sized files. Turn it off for input that is
+        already laid out by snapshot.
         """
         keys = [tuple(k) if isinstance(k, (tuple, list)) else (k,) for k in keys]
         if not keys:
             return []
         run_id = run_id or uuid.uuid4().hex
         rows = df.where(self._keys_condition(keys))
-        observe = len(self.partition_cols) == 1 and len(keys) <= MAX_OBSERVED_KEYS
-        if observe:
-            observation = Observation(f"snapshot_rows_{uuid.uuid4().hex}")
-            rows = rows.observe(
-                observation,
-                *[F.count_if(self._key_condition(k)).alias(f"k{i}") for i, k in enumerate(keys)],
-            )
-        if rebalance is None:
-            rebalance = df.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_cols)
+        observation = Observation(f"snapshots_{uuid.uuid4().hex}")
+        own = F.array(*[F.col(c).cast("string") for c in self.partition_cols])
+        rows = rows.observe(observation, F.collect_set(own).alias("written"))
         writer = (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -185,52 +173,33 @@ class SnapshotStore:
         if self.fmt == "csv":
             writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.format(self.fmt).save(self.path)
-        counts = self._observed_counts(observation, len(keys)) if observe else None
-        if counts is None:
-            counts = self._count_written(keys)
 
+        written = self._observed(observation)
         data_schema = T.StructType(
             [f for f in df.schema.fields if f.name not in self.partition_cols]
         )
-        empty = [k for k, n in zip(keys, counts) if n == 0]
+        empty = [k for k in keys if tuple(_value_text(v) for v in k) not in written]
         if empty:
-            with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
-                if sum(counts) == 0:
-                    # Nothing was written: every requested snapshot gets an
-                    # empty file, so the store's schema can be read back.
-                    stale = empty
-                else:
-                    # Only snapshots already on disk can hold stale rows.
-                    on_disk = list(pool.map(self._has_files, empty))
-                    stale = [k for k, present in zip(empty, on_disk) if present]
-                list(pool.map(lambda k: self._write_empty(k, data_schema), stale))
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(lambda k: self._write_empty(k, data_schema), empty))
+        counts = self._count_written(keys)
         self._log(run_id, keys, counts)
         return list(zip(keys, counts))
 
-    def _has_files(self, key: Sequence) -> bool:
-        """Whether a snapshot directory exists and holds data files (lists that directory only)."""
-        try:
-            return len(self._reader().load(self.snapshot_dir(key)).inputFiles()) > 0
-        except AnalysisException:
-            return False
-
     @staticmethod
-    def _observed_counts(observation: Observation, n: int) -> list[int] | None:
-        """Counts observed on the write, or None when the plan dropped the observation.
+    def _observed(observation: Observation) -> set[tuple]:
+        """The snapshots that received rows.
 
-        Adaptive execution removes the whole subtree of an input it finds
-        empty, observation included; the counts are then taken from the store.
+        Adaptive execution may drop an input that it finds empty, and the
+        observation with it; then nothing was written.
         """
         try:
-            metrics = observation.get
-        except Exception:
-            return None
-        if not metrics or any(f"k{i}" not in metrics for i in range(n)):
-            return None
-        return [int(metrics[f"k{i}"] or 0) for i in range(n)]
+            return {tuple(key) for key in observation.get["written"] or ()}
+        except (KeyError, PySparkException):
+            return set()
 
     def _count_written(self, keys: Sequence[Sequence]) -> list[int]:
-        """Rows now stored per key, counted from the store (used for very many keys)."""
+        """Rows now stored per key; Parquet counts them from the files' footers."""
         try:
             stored = self._reader().load(self.path).where(self._keys_condition(keys))
         except AnalysisException:
@@ -333,6 +302,8 @@ class SnapshotStore:
         return self.read().where(self._keys_condition(keys))
 
     def _empty_frame(self, key: Sequence | None = None) -> DataFrame:
+        if self.ddl:
+            return self.spark.createDataFrame([], self.ddl)
         cols = self.columns or self.partition_cols
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
         return self.spark.createDataFrame([], schema)

@@ -5,12 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one delivery scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Python workers
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanmart.operators import modelling
 from loanmart.plans import jobs
 
-from conftest import data_dir
+from compare import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from loanmart.operators import portfolio
 from loanmart.operators.silver import to_silver
 from loanmart.plans import jobs
 
-from conftest import data_dir
+from compare import data_dir
 
 
 def _plan(df) -> str:

@@ -5,8 +5,7 @@ import pytest
 from loanmart.plans import jobs
 from loanmart.plans.reference_sql import ORACLE_SQL
 
-from compare import assert_same_rows
-from conftest import data_dir
+from compare import assert_same_rows, data_dir
 
 ORDERED = {"vintage_analysis"}
 

@@ -112,10 +112,7 @@ def test_malformed_date_fails_before_reading(spark):
         medallion.silver_snapshot(spark, stores, "2023-01-01")
 
 
-def test_many_snapshots_are_counted_from_the_store(spark, monkeypatch):
-    import loanmart.sources.stores as stores_module
-
-    monkeypatch.setattr(stores_module, "MAX_OBSERVED_KEYS", 1)
+def test_many_snapshots_are_counted_from_the_store(spark):
     store = SnapshotStore(spark, workspace(spark, "t-many"), columns=["k", "snapshot_date"])
     df = spark.createDataFrame(
         [("a", D(2023, 1, 1)), ("b", D(2023, 1, 1)), ("c", D(2023, 2, 1))], "k string, snapshot_date date"
