@@ -167,77 +167,45 @@ def time_to_first_default(silver: DataFrame, threshold: int = STANDARD_THRESHOLD
     )
 
 
-def vintage_default_projection(
-    silver: DataFrame,
-    threshold: int = STANDARD_THRESHOLD,
-) -> DataFrame:
-    """Project each vintage's cumulative default rate to full tenure by chain ladder.
-
-    Cumulative rate c(v, m) = share of the vintage's loans seen at mob m that
-    have been at or beyond the threshold at some mob <= m. The development
-    factor f(m) is the loan-weighted ratio of c(v, m+1) to c(v, m) over the
-    (older) vintages observed at both mobs, floored at 1; a vintage's last
-    observed rate is multiplied by the factors from its last observed mob to
-    the largest mob seen in the data, capped at 1. One row per vintage.
+def vintage_default_projection(silver: DataFrame, threshold: int = STANDARD_THRESHOLD) -> DataFrame:
+    """Project each vintage's share of ever-defaulted loans to the last month on book seen in the data.
+
+    Every rate divides by all loans of the vintage, so loans that have ended still
+    count. From one month on book to the next, the defaults of all vintages seen at both
+    grow by a common factor; a vintage's rate is carried on by the factors from
+    its own last month on. A vintage without defaults has nothing to multiply and gets
+    the share of loans that defaulted after that month in the others. One row per vintage.
     """
     rows = silver.where(F.col("loan_start_date").isNotNull()).select(
         F.trunc("loan_start_date", "month").alias("vintage"), "loan_id", "mob", "dpd"
     )
-    per_loan = Window.partitionBy("loan_id")
-    with_first = rows.repartition("loan_id").withColumn(
-        "first_bad_mob", F.min(F.when(F.col("dpd") >= threshold, F.col("mob"))).over(per_loan)
-    )
-    # The development triangle: loans seen at each (vintage, mob) and how many
-    # of them had been bad by then; a few hundred rows whatever the data size.
-    tri = (
-        with_first.dropDuplicates(["vintage", "loan_id", "mob"])
-        .groupBy("vintage", "mob")
-        .agg(
-            F.count(F.lit(1)).alias("loans"),
-            F.count_if(F.col("first_bad_mob") <= F.col("mob")).alias("ever_bad"),
-        )
+    per_loan = rows.groupBy("vintage", "loan_id").agg(
+        F.min(F.when(F.col("dpd") >= threshold, F.col("mob"))).alias("mob")
     )
-    rated = tri.withColumn("rate", F.col("ever_bad") / F.col("loans"))
-    nxt = rated.select(
-        "vintage",
-        (F.col("mob") - 1).alias("mob"),
-        F.col("rate").alias("rate_next"),
-    )
-    # Loan-weighted ratio of next-mob to this-mob cumulative rates over the
-    # vintages observed at both; a cumulative rate cannot fall, so factors
-    # are at least 1.
-    factors = (
-        rated.join(nxt, ["vintage", "mob"])
-        .groupBy("mob")
-        .agg(
-            (
-                F.sum(F.col("rate_next") * F.col("loans"))
-                / F.nullif(F.sum(F.col("rate") * F.col("loans")), F.lit(0.0))
-            ).alias("factor")
-        )
-        .select("mob", F.greatest(F.coalesce("factor", F.lit(1.0)), F.lit(1.0)).alias("factor"))
-    )
-    # Product of the factors from a mob to the last mob, as a suffix sum of logs.
-    suffix = Window.orderBy(F.col("mob").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    development = factors.select(
-        "mob",
-        F.exp(F.coalesce(F.sum(F.log(F.greatest("factor", F.lit(1e-12)))).over(suffix), F.lit(0.0))).alias(
-            "development"
-        ),
-    )
-    last = tri.groupBy("vintage").agg(F.max("mob").alias("mob"))
-    latest = tri.join(last, ["vintage", "mob"])
+    loans = per_loan.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"))
+    newly_bad = per_loan.where("mob is not null").groupBy("vintage", "mob").agg(F.count(F.lit(1)).alias("newly_bad"))
+    # From here on a row per vintage and month on book.
+    by_mob = Window.partitionBy("vintage").orderBy("mob")
+    triangle = (
+        rows.select("vintage", "mob").distinct().join(newly_bad, ["vintage", "mob"], "left").join(loans, "vintage")
+        .withColumn("bad", F.coalesce(F.sum("newly_bad").over(by_mob), F.lit(0)))
+        .withColumns({"next_mob": F.lead("mob").over(by_mob), "next_bad": F.lead("bad").over(by_mob)})
+    )
+    steps = triangle.where(F.col("next_mob") == F.col("mob") + 1).groupBy("mob").agg(
+        F.coalesce(F.try_divide(F.sum("next_bad"), F.sum("bad")), F.lit(1.0)).alias("factor"),
+        (F.sum(F.col("next_bad") - F.col("bad")) / F.sum("loans")).alias("added"),
+    )
+    onwards = Window.partitionBy().orderBy(F.col("mob").desc())
+    ahead = steps.select(
+        "mob", F.exp(F.sum(F.log("factor")).over(onwards)).alias("growth"), F.sum("added").over(onwards).alias("added")
+    )
+    rate = F.col("bad") / F.col("loans")
+    projected = F.when(F.col("bad") > 0, rate * F.coalesce("growth", F.lit(1.0))).otherwise(F.coalesce("added", F.lit(0.0)))
     return (
-        latest.join(development, "mob", "left")
+        triangle.withColumn("projected_to_mob", F.max("mob").over(Window.partitionBy()))
+        .where("next_mob is null").join(ahead, "mob", "left")
         .select(
-            "vintage",
-            F.col("mob").alias("last_observed_mob"),
-            "loans",
-            (F.col("ever_bad") / F.col("loans")).alias("observed_rate"),
-            F.least(
-                F.lit(1.0),
-                F.col("ever_bad") / F.col("loans") * F.coalesce("development", F.lit(1.0)),
-            ).alias("projected_rate"),
-            F.max("mob").over(Window.partitionBy()).alias("projected_to_mob"),
+            "vintage", F.col("mob").alias("last_observed_mob"), "loans", rate.alias("observed_rate"),
+            F.least(F.lit(1.0), projected).alias("projected_rate"), "projected_to_mob",
         )
     )

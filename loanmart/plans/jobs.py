@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.calendar import month_starts
-from loanmart.operators import curves, modelling, portfolio, quality, requests, updates
+from loanmart.operators import curves, histories, modelling, portfolio, quality, requests, updates
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.operators.sizing import bounded_collect
@@ -348,6 +348,28 @@ def first_missed_month_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return portfolio.first_missed_month_cohorts(standard_silver(spark, sf_dir))
 
 
+def arrears_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each loan fell into arrears, for how long, how deep, and how it ended."""
+    return histories.arrears_spells(standard_silver(spark, sf_dir), STANDARD_DATES[-1])
+
+
+def balance_roll_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the outstanding balance moved from each month to the next."""
+    return histories.balance_roll_forward(standard_silver(spark, sf_dir), STANDARD_DATES)
+
+
+def borrower_history_at_origination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the books showed about each new loan's borrower, beside how the loan turned out."""
+    return histories.borrower_history_at_origination(standard_silver(spark, sf_dir), standard_gold(spark, sf_dir))
+
+
+def dpd_from_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days past due by the payments booked, beside the value reconstructed from a row's arrears."""
+    bronze = standard_stores(spark, sf_dir).bronze.read()
+    silver = to_silver(bronze.withColumn("loan_amt_text", F.col("loan_amt")))
+    return histories.dpd_from_payments(silver, spark.read.parquet(table_path(sf_dir, "loan_payments")))
+
+
 # ------------------------------------------------------------------ quality
 def source_row_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine untypable extract rows into their own table and return it."""

@@ -471,8 +471,57 @@ WHERE r.f IS NOT NULL AND r.e IS NOT NULL AND r.f <= r.e"""
 
 BRONZE_CSV_ROUND_TRIP_SQL = BRONZE_WINDOW_SQL
 
+ARREARS_SPELLS_SQL = (
+    _WITH_SILVER
+    + """, state AS (SELECT loan_id, snapshot_date AS d, max(dpd) AS dpd FROM silver GROUP BY 1, 2),
+late AS (SELECT * FROM state WHERE dpd IS NULL OR dpd > 0),
+marked AS (SELECT l.*, (p.loan_id IS NULL)::INT AS opens
+           FROM late l LEFT JOIN late p ON p.loan_id = l.loan_id AND p.d = l.d - INTERVAL 1 MONTH),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY loan_id ORDER BY d) AS spell_no FROM marked),
+spells AS (SELECT loan_id, spell_no::INT AS spell_no, min(d) AS first_date, max(d) AS last_date,
+                  count(*)::INT AS months, max(dpd) AS worst_dpd FROM numbered GROUP BY 1, 2)
+SELECT s.*, CASE WHEN last_date = DATE '2024-12-01' THEN 'open' WHEN n.loan_id IS NOT NULL THEN 'cured' ELSE 'left' END AS outcome
+FROM spells s LEFT JOIN state n ON n.loan_id = s.loan_id AND n.d = s.last_date + INTERVAL 1 MONTH"""
+)
+
+BALANCE_ROLL_FORWARD_SQL = (
+    _WITH_SILVER
+    + f""", ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY balance DESC, paid_amt DESC) AS r FROM silver),
+held AS (SELECT loan_id, snapshot_date AS d, CAST(round(balance::DOUBLE * 100) AS HUGEINT) AS balance,
+                CAST(round(paid_amt::DOUBLE * 100) AS HUGEINT) AS paid FROM ranked WHERE r = 1),
+sides AS (SELECT coalesce(n.d, p.d + INTERVAL 1 MONTH)::DATE AS d, p.balance AS before, n.balance AS after, n.paid
+          FROM held n FULL JOIN held p ON n.loan_id = p.loan_id AND n.d = p.d + INTERVAL 1 MONTH),
+sums AS (SELECT d, coalesce(sum(before), 0) AS opening, coalesce(sum(after) FILTER (before IS NULL), 0) AS joined,
+                coalesce(sum(before) FILTER (after IS NULL), 0) AS left_book,
+                coalesce(sum(paid) FILTER (before IS NOT NULL AND after IS NOT NULL), 0) AS repaid,
+                coalesce(sum(after), 0) AS closing FROM sides GROUP BY 1),
+moved AS (SELECT c.snapshot_date, coalesce(opening, 0) AS opening, coalesce(joined, 0) AS joined, coalesce(left_book, 0) AS left_book,
+                 coalesce(repaid, 0) AS repaid, coalesce(closing, 0) AS closing
+          FROM {_CALENDAR} c LEFT JOIN sums ON d = c.snapshot_date WHERE c.snapshot_date > DATE '2023-01-01')
+SELECT snapshot_date, (opening * 0.01)::DECIMAL(28, 2) AS opening, (joined * 0.01)::DECIMAL(28, 2) AS joined,
+       (left_book * 0.01)::DECIMAL(28, 2) AS left_book, (repaid * 0.01)::DECIMAL(28, 2) AS repaid,
+       ((closing - opening - joined + left_book + repaid) * 0.01)::DECIMAL(28, 2) AS unexplained,
+       (closing * 0.01)::DECIMAL(28, 2) AS closing
+FROM moved"""
+)
+
+BORROWER_HISTORY_AT_ORIGINATION_SQL = (
+    _WITH_SILVER
+    + f""", fresh AS (SELECT DISTINCT loan_id, Customer_ID, loan_start_date FROM silver
+                      WHERE mob = 0 AND snapshot_date = loan_start_date AND Customer_ID IS NOT NULL),
+labels AS (SELECT loan_id, max(label) AS label FROM ({GOLD_WINDOW_SQL}) GROUP BY 1)
+SELECT f.loan_id, f.Customer_ID, f.loan_start_date, count(DISTINCT h.loan_id)::BIGINT AS prior_loans,
+       (count(DISTINCT h.loan_id) FILTER (h.dpd >= 30))::BIGINT AS prior_bad_loans, max(h.dpd) AS worst_prior_dpd,
+       date_diff('month', min(h.snapshot_date), f.loan_start_date)::INT AS months_known, any_value(l.label) AS label
+FROM fresh f LEFT JOIN silver h ON h.Customer_ID = f.Customer_ID AND h.snapshot_date < f.loan_start_date
+LEFT JOIN labels l ON l.loan_id = f.loan_id GROUP BY 1, 2, 3"""
+)
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
+    "arrears_spells": ARREARS_SPELLS_SQL,
+    "balance_roll_forward": BALANCE_ROLL_FORWARD_SQL,
+    "borrower_history_at_origination": BORROWER_HISTORY_AT_ORIGINATION_SQL,
     "bronze_ingest": BRONZE_ONE_DATE_SQL,
     "silver_loan_daily": SILVER_ONE_DATE_SQL,
     "gold_label_store": GOLD_ONE_DATE_SQL,

@@ -1,5 +1,6 @@
 """Sampled, approximate and fitted jobs, checked against exact versions, brute force or held-out data."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart.operators import modelling
+from loanmart.operators.curves import vintage_default_projection
 from loanmart.plans import jobs
 
 from compare import data_dir
@@ -107,8 +109,35 @@ def test_clusters_cover_every_loan_once(spark, folder):
     loans = jobs.standard_silver(spark, folder).select("loan_id").distinct().count()
     assert clusters.count() == loans
     assert clusters.select("loan_id").distinct().count() == loans
-
-
-def test_projection_rates_are_bounded(spark, folder):
-    for r in jobs.vintage_default_projection(spark, folder).collect():
-        assert 0.0 <= r.observed_rate <= r.projected_rate + 1e-12 <= 1.0 + 1e-12
+    groups = {r.behaviour: r for r in clusters.groupBy("behaviour").agg(
+        F.countDistinct("cluster").alias("clusters"), F.avg("cures").alias("cures"), F.avg("worst_dpd").alias("dpd")).collect()}
+    assert set(groups) == set(modelling.BEHAVIOURS) and all(g.clusters == 1 for g in groups.values())
+    assert groups["catch-up payer"].cures > groups["steady payer"].cures
+    assert groups["steady payer"].dpd == min(g.dpd for g in groups.values())
+
+
+def test_every_active_loan_has_a_score(spark, folder):
+    scores = jobs.default_score_current_loans(spark, folder)
+    active = jobs.standard_silver(spark, folder).where(F.col("snapshot_date") == F.lit(jobs.STANDARD_DATES[-1]))
+    assert scores.select("loan_id").exceptAll(active.select("loan_id").distinct()).count() == 0
+    assert scores.where("default_score between 0 and 1").count() == active.select("loan_id").distinct().count()
+
+
+def test_features_stop_at_the_third_month(spark):
+    # The last row is late, but its installment number was unreadable and became 0.
+    rows = [("a", dt.date(2023, 1, 1), dt.date(2023, 1 + m, 1), mob, 100.0, 10, 0, 0, 0.0) for m, mob in ((0, 0), (3, 3))]
+    rows.append(("a", dt.date(2023, 1, 1), dt.date(2023, 9, 1), 0, 100.0, 10, 90, 3, 5.0))
+    silver = spark.createDataFrame(rows, "loan_id string, loan_start_date date, snapshot_date date, mob int, loan_amt double, tenure int, dpd int, installments_missed int, overdue_amt double")
+    assert modelling.origination_features(silver).first().worst_dpd_early == 0
+
+
+def test_projection_of_a_triangle_worked_out_by_hand(spark):
+    # January: 4 loans, defaults at months 1 and 2. February: 4 loans seen to month 1, one default. March: 2 loans at month 0.
+    def rows(month, loans, last, bad):
+        return [(f"{month}-{i}", dt.date(2023, month, 1), m, 30 if bad.get(i) == m else 0) for i in range(loans) for m in range(last + 1)]
+
+    data = rows(1, 4, 2, {0: 1, 1: 2}) + rows(2, 4, 1, {0: 1}) + rows(3, 2, 0, {})
+    silver = spark.createDataFrame(data, "loan_id string, loan_start_date date, mob int, dpd int")
+    found = {r.vintage.month: (r.observed_rate, r.projected_rate) for r in vintage_default_projection(silver).collect()}
+    # February doubles as January did; March gets 2 of 8 loans in month 1 and 1 of 4 in month 2.
+    assert {m: tuple(round(x, 9) for x in r) for m, r in found.items()} == {1: (0.5, 0.5), 2: (0.25, 0.5), 3: (0.0, 0.5)}
