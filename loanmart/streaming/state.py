@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanmart.functions.labels import label_definition_name
 from loanmart.functions.parse import iso_date
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
-from loanmart.operators.silver import SILVER_COLUMNS, to_silver
+from loanmart.operators.silver import SILVER_COLUMNS, SILVER_DDL, to_silver
 from loanmart.operators.updates import latest_versions
-from loanmart.operators.sizing import bounded_collect
-from loanmart.sources.stores import SnapshotStore
-
-# Snapshot dates one micro-batch may touch (one partition rewrite each).
-MAX_DATES_PER_BATCH = 100_000
 
 VERSION_COLUMNS = ["received_at", "update_id"]
+VERSION_DDL = f"{SILVER_DDL}, received_at timestamp, update_id long"
 
 
 def _start(query_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -31,74 +24,41 @@ def _start(query_writer, checkpoint_dir: str, available_now: bool) -> StreamingQ
 class SilverUpsert:
     """Keep a typed silver table of the latest version of each (loan, snapshot date).
 
-    Each micro-batch keeps its own latest version per key, types it by the
-    silver rules, and merges it with the stored rows of the snapshot dates it
-    touches: per key the version with the greatest (received_at, update_id)
-    wins, so an older message never replaces a newer one in whatever order
-    they arrive, and replaying a batch changes nothing. Only the touched
-    snapshot partitions are rewritten. With ``gold_dir`` the labels of the
-    touched dates are rebuilt from the merged rows in the same batch, so a
-    version that leaves the labelling mob drops its label.
+    Each micro-batch appends its own latest versions, typed by the silver rules, so it
+    costs its own rows only and never replaces what is stored. Readers take per key the
+    version with the greatest (received_at, update_id): an older message never wins over a
+    newer one in whatever order they arrive, and a batch written twice after a crash
+    changes nothing. Labels are derived from the versions that won, so a version that
+    leaves the labelling mob drops its label.
     """
 
-    def __init__(self, spark: SparkSession, silver_dir: str, gold_dir: str | None = None, dpd: int = 30, mob: int = 6):
-        self.silver = SnapshotStore(spark, silver_dir, columns=[*SILVER_COLUMNS, *VERSION_COLUMNS])
-        self.gold = (
-            SnapshotStore(spark, gold_dir, partition_cols=("label_def", "snapshot_date"), columns=GOLD_COLUMNS)
-            if gold_dir
-            else None
-        )
-        self.dpd = dpd
-        self.mob = mob
-
-    def _stored(self, touched: list[dt.date]) -> DataFrame | None:
-        written = self.silver.written_snapshots(touched)
-        if not written:
-            return None
-        return self.silver.read().where(F.col("snapshot_date").isin(touched))
+    def __init__(self, spark: SparkSession, versions_dir: str, dpd: int = 30, mob: int = 6):
+        self.spark, self.versions_dir, self.dpd, self.mob = spark, versions_dir, dpd, mob
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch)
-        typed = to_silver(latest).select(*SILVER_COLUMNS, *VERSION_COLUMNS)
-        touched = sorted(
-            r[0] for r in bounded_collect(typed.select("snapshot_date").distinct(), MAX_DATES_PER_BATCH, "dates")
-        )
-        if not touched:
-            return
-        stored = self._stored(touched)
-        candidates = typed if stored is None else typed.unionByName(stored.select(*typed.columns))
-        payload = [c for c in typed.columns if c not in ("loan_id", "snapshot_date", *VERSION_COLUMNS)]
-        merged = (
-            candidates.groupBy("loan_id", "snapshot_date")
-            .agg(F.max(F.struct(*VERSION_COLUMNS, *payload)).alias("v"))
-            .select(
-                "loan_id",
-                "snapshot_date",
-                *[F.col(f"v.{c}").alias(c) for c in (*VERSION_COLUMNS, *payload)],
-            )
-            .select(*SILVER_COLUMNS, *VERSION_COLUMNS)
-        )
-        # The merge reads the partitions it is about to replace, so its
-        # lineage is cut by a reliable checkpoint before the overwrite.
-        merged = merged.checkpoint(eager=True)
-        self.silver.replace(merged, touched, run_id=f"batch-{batch_id}")
-        if self.gold is not None:
-            name = label_definition_name(self.dpd, self.mob)
-            self.gold.replace(
-                label_rows(merged, self.dpd, self.mob), [(name, d) for d in touched], run_id=f"batch-{batch_id}"
-            )
+        typed = to_silver(latest_versions(batch)).select(*SILVER_COLUMNS, *VERSION_COLUMNS)
+        typed.write.mode("append").partitionBy("snapshot_date").parquet(self.versions_dir)
 
     def start(self, stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
         return _start(stream.writeStream.foreachBatch(self), checkpoint_dir, available_now)
 
+    def latest(self) -> DataFrame:
+        """The version that won for each key, with when it was received and its message."""
+        stored = self.spark.read.schema(VERSION_DDL).parquet(self.versions_dir)
+        payload = [c for c in SILVER_COLUMNS if c not in ("loan_id", "snapshot_date")]
+        best = stored.groupBy("loan_id", "snapshot_date").agg(F.max(F.struct(*VERSION_COLUMNS, *payload)).alias("v"))
+        return best.select("loan_id", "snapshot_date", "v.*").select(*SILVER_COLUMNS, *VERSION_COLUMNS)
+
+    def compact_to(self, versions_dir: str) -> "SilverUpsert":
+        """The same table with superseded versions left out, in a new folder; run it between two runs of the stream."""
+        self.latest().write.partitionBy("snapshot_date").parquet(versions_dir)
+        return SilverUpsert(self.spark, versions_dir, self.dpd, self.mob)
+
     def read_silver(self) -> DataFrame:
-        return self.silver.read().select(*SILVER_COLUMNS)
+        return self.latest().select(*SILVER_COLUMNS)
 
     def read_labels(self) -> DataFrame:
-        if self.gold is None:
-            raise ValueError("this upsert keeps no labels")
-        name = label_definition_name(self.dpd, self.mob)
-        return self.gold.read().where(F.col("label_def") == name).select(*GOLD_COLUMNS)
+        return label_rows(self.read_silver(), self.dpd, self.mob).select(*GOLD_COLUMNS)
 
 
 class DpdAlerts:

@@ -73,7 +73,7 @@ def test_landing_is_exactly_once_across_a_restart(spark):
 
 def test_upsert_keeps_latest_version_whatever_the_order(spark):
     landing = _land(spark, BATCHES)
-    upsert = SilverUpsert(spark, workspace(spark, "t-su"), workspace(spark, "t-sg"))
+    upsert = SilverUpsert(spark, workspace(spark, "t-su"))
     upsert.start(message_stream(spark, landing), workspace(spark, "t-ck")).awaitTermination()
     rows = {r.loan_id: r for r in upsert.read_silver().collect()}
     # Message 3 (received 1 Sep) beats 5 (received 2 Jul) although 5 arrived later.
@@ -81,6 +81,10 @@ def test_upsert_keeps_latest_version_whatever_the_order(spark):
     assert rows["L2"].mob == 7
     labels = {r.loan_id: r.label for r in upsert.read_labels().collect()}
     assert labels == {"L1": 1}  # L2 moved off mob 6 and lost its label
+    before = sorted(map(str, upsert.latest().collect()))
+    upsert(spark.createDataFrame(BATCHES[1], UPDATE_SCHEMA), 1)  # a batch written again after a crash
+    assert sorted(map(str, upsert.latest().collect())) == before
+    assert sorted(map(str, upsert.compact_to(workspace(spark, "t-sc")).latest().collect())) == before
 
 
 def test_alert_is_the_earliest_qualifying_message(spark):
