@@ -3,13 +3,15 @@
 * :class:`BronzeLanding` lands each message once in bronze by snapshot date;
 * :class:`LateRouting` sends late or undated messages to quarantine instead;
 * :class:`SilverUpsert` keeps the latest typed version of each loan snapshot
-  (and, optionally, its default label) up to date;
+  and its default label up to date;
+* :class:`RollRates` keeps the month-to-month roll rates current;
 * :class:`DpdAlerts` raises one alert per loan on its first 30+ dpd message;
 * :class:`DistinctCounts` keeps exact running distinct counts per hour of
   arrival or per snapshot date.
 """
 
 from loanmart.streaming.feed import BronzeLanding, LateRouting, message_stream, read_landed, read_routes
+from loanmart.streaming.rolls import RollRates
 from loanmart.streaming.state import DistinctCounts, DpdAlerts, SilverUpsert, hourly_keyed, snapshot_keyed
 
 __all__ = [
@@ -17,6 +19,7 @@ __all__ = [
     "DistinctCounts",
     "DpdAlerts",
     "LateRouting",
+    "RollRates",
     "SilverUpsert",
     "hourly_keyed",
     "message_stream",

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanmart.operators.portfolio import roll_rate_matrix
 from loanmart.session import workspace
 from loanmart.sources.extract import UPDATE_SCHEMA
 from loanmart.streaming import (
@@ -12,6 +13,7 @@ from loanmart.streaming import (
     DistinctCounts,
     DpdAlerts,
     LateRouting,
+    RollRates,
     SilverUpsert,
     hourly_keyed,
     message_stream,
@@ -114,3 +116,18 @@ def test_routing_and_counts(spark):
         hourly_keyed(message_stream(spark, landing)), "update_id", "messages", workspace(spark, "t-ck")
     ).awaitTermination()
     assert sum(r.messages for r in hourly.read(spark, ["messages"]).collect()) == 6
+
+
+def test_roll_rates_follow_restatements(spark):
+    day = dt.date
+    rows = [(loan, day(2023, m, 1), dpd) for loan, states in {"L1": (0, 0, 40), "L2": (0, 0, 0), "L9": (0, 5, 5)}.items() for m, dpd in zip((6, 7, 8), states)]
+    silver = spark.createDataFrame(rows, "loan_id string, snapshot_date date, dpd int")
+    rates, folder = RollRates(silver, workspace(spark, "t-rr")), _land(spark, BATCHES)
+    checkpoint = workspace(spark, "t-ck")
+    rates.start(message_stream(spark, folder), checkpoint).awaitTermination()
+    rates.start(message_stream(spark, folder), checkpoint).awaitTermination()  # a restart counts nothing twice
+    rates(spark.createDataFrame(BATCHES[3], UPDATE_SCHEMA), 3)  # nor does a batch run again
+    # L1 on 1 July was restated to one missed installment, 30 days; L2 stays current.
+    after = [(loan, d, 30 if (loan, d.month) == ("L1", 7) else dpd) for loan, d, dpd in rows]
+    expected = roll_rate_matrix(spark.createDataFrame(after, silver.schema))
+    assert sorted(map(tuple, rates.matrix().collect())) == sorted(map(tuple, expected.select("from_bucket", "to_bucket", "loans", "share").collect()))
