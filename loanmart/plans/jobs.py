@@ -4,14 +4,13 @@ Each function takes a session and the folder holding the delivered tables
 (``lms_loan_daily``, ``lms_loan_updates``, ``label_definitions``,
 ``run_requests``) and returns a DataFrame. Jobs that need the layer stores
 build the standard backfill (month starts 2023-01-01..2024-12-01, label
-30 dpd at 6 mob) once per session and folder under the cluster's checkpoint
+30 dpd at 6 mob) once per session and delivery under the cluster's checkpoint
 folder, then read the stores back, as a data team's downstream jobs would.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from loanmart.plans import medallion
 from loanmart.plans.medallion import MedallionStores
 from loanmart.session import workspace
 from loanmart.sources.extract import (
+    changed_at,
     read_extract,
     read_label_definitions,
     read_run_requests,
@@ -60,9 +60,15 @@ def run_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_run_requests(spark, table_path(sf_dir, "run_requests"))
 
 
+def _delivery_key(spark: SparkSession, sf_dir: str, stores: str, *tables: str) -> tuple:
+    """Names the stores built in this session from the tables as they are now."""
+    paths = [table_path(sf_dir, name) for name in tables]
+    return (stores, spark.sparkContext.applicationId, *((path, changed_at(spark, path)) for path in paths))
+
+
 def standard_stores(spark: SparkSession, sf_dir: str) -> MedallionStores:
-    """The standard backfill's stores for this folder, built on first use in a session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir))
+    """The standard backfill's stores for this folder, built on first use in a session and after each new extract."""
+    key = _delivery_key(spark, sf_dir, "standard", "lms_loan_daily")
     stores = _STANDARD.get(key)
     if stores is None:
         stores = MedallionStores(spark, workspace(spark, "standard"))
@@ -161,9 +167,9 @@ def definition_stores(spark: SparkSession, sf_dir: str) -> MedallionStores:
     """Gold stores of every label definition, labelled from the standard silver store.
 
     Written under their own root (one ``label_def=...`` sub-store each), once
-    per session and folder.
+    per session and delivery.
     """
-    key = ("definitions", spark.sparkContext.applicationId, os.path.abspath(sf_dir))
+    key = _delivery_key(spark, sf_dir, "definitions", "lms_loan_daily", "label_definitions")
     target = _STANDARD.get(key)
     if target is None:
         target = MedallionStores(spark, workspace(spark, "per-definition"))
@@ -401,9 +407,9 @@ def late_update_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_stores(spark: SparkSession, sf_dir: str) -> MedallionStores:
     """The standard backfill built afresh, then with the update feed merged in (see :func:`apply_updates`).
 
-    Built once per session and folder, like the standard stores.
+    Built once per session and delivery, like the standard stores.
     """
-    key = ("upsert", spark.sparkContext.applicationId, os.path.abspath(sf_dir))
+    key = _delivery_key(spark, sf_dir, "upsert", "lms_loan_daily", "lms_loan_updates")
     stores = _STANDARD.get(key)
     if stores is None:
         stores = MedallionStores(spark, workspace(spark, "upsert"))

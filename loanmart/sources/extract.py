@@ -42,6 +42,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds, in whatever store Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).getModificationTime()
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The monthly extract as delivered text (a Parquet table of string columns).
 

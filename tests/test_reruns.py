@@ -56,3 +56,12 @@ def test_backfill_command_reads_csv_like_parquet(spark, tmp_path):
         args = backfill.parse_args([*arguments, "--start", "2023-06-01", "--end", "2023-08-01"])
         labels.append(sorted(map(str, backfill.run(spark, args).collect())))
     assert labels[0] == labels[1] != []
+
+
+def test_a_new_extract_in_the_same_folder_is_used(spark, tmp_path):
+    whole = jobs.extract(spark, data_dir("sf0.001"))
+    target = str(tmp_path / "lms_loan_daily.parquet")
+    whole.write.parquet(target)
+    before = jobs.standard_gold(spark, str(tmp_path)).count()
+    whole.where("snapshot_date <> '2023-07-01'").write.mode("overwrite").parquet(target)
+    assert 0 < jobs.standard_gold(spark, str(tmp_path)).count() < before
