@@ -21,14 +21,15 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, *by: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared working folder and read it back.
 
     Cuts the lineage: later steps restart from the written files when an
-    executor is lost, and a result used twice is computed once.
+    executor is lost, and a result used twice is computed once. Rows are laid out by
+    the columns ``by``, so that those of one value can be read alone.
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
