@@ -39,6 +39,10 @@ KINDS = ("abuse", "quoted", "misspelled", "misspelled_quoted")
 PRIOR_BIAS, PRIOR_WEIGHTS, PRIOR_STRENGTH = -2.0, np.array([4.0, 1.0, 3.0, 0.5]), 0.1
 
 _PARTS = re.compile(r"\w+")
+# Runs without ASCII white space from this many bytes on are no single words: other spaces,
+# punctuation or markup join their words, which are then read one by one.
+LONG_RUN = 200
+_PIECES = re.compile(r"\w+\W*|\W+")
 REMEMBERED = 1_000_000
 
 
@@ -119,15 +123,21 @@ class _Matcher(dict):
                 return spell(part, self.trie)
         return 0
 
-    def __missing__(self, word: bytes) -> int:
+    def kind(self, word: bytes) -> int:
         kind = 0
-        for part in _PARTS.findall(word.decode("utf-8", "replace").lower()) if len(word) < 200 else ():
+        for part in _PARTS.findall(word.decode("utf-8", "replace").lower()):
             found = self.spelt(part)
             if found and part not in self.lookalikes:
                 kind = min(kind or 3, found)
+        return kind
+
+    def __missing__(self, word: bytes) -> int:
+        """-1 for a long run, which isn't remembered."""
+        if len(word) >= LONG_RUN:
+            return -1
         if len(self) > REMEMBERED:
             self.clear()
-        self[word] = kind
+        self[word] = kind = self.kind(word)
         return kind
 
     def matches(self, text: bytes) -> list[int]:
@@ -136,6 +146,9 @@ class _Matcher(dict):
         kinds = list(map(self.__getitem__, words))
         if not any(kinds):
             return found
+        if -1 in kinds:
+            words = [piece for word in words for piece in (_pieces(word) if len(word) >= LONG_RUN else (word,))]
+            kinds = [self[word] if len(word) < LONG_RUN else self.kind(word) for word in words]
         for at, kind in enumerate(kinds):
             if kind:
                 before = b" ".join(words[max(0, at - WINDOW) : at + 1]).decode("utf-8", "replace").lower()
@@ -146,6 +159,11 @@ class _Matcher(dict):
         return found
 
 
+def _pieces(run: bytes) -> list[bytes]:
+    """The words of a long run, each with what follows it up to the next."""
+    return [piece.encode() for piece in _PIECES.findall(run.decode("utf-8", "replace"))]
+
+
 def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
     """Log-likelihood ratio of a word's documents among toxic and clean ones; 0 if toxic ones have it less often."""
     both, n = toxic + clean, n_toxic + n_clean
