@@ -111,6 +111,7 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The largest stored power of two that each n-gram's count reaches, or 0; all must belong to these segments."""
+        hashes, places = np.unique(hashes, return_inverse=True)  # frequent n-grams take the most probes
         found, open_, level = np.zeros(len(hashes)), np.arange(len(hashes)), 0
         size = self.segments.shape[1]
         last, flat = np.uint64(8 * size - 1), self.segments.reshape(-1)
@@ -124,7 +125,7 @@ class CountFilter:
                 open_, at, stride, start = open_[held], at[held] + stride[held], stride[held], start[held]
             found[open_] = 2.0**level
             level += 1
-        return found
+        return found[places]
 
 
 def _in_blocks(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
