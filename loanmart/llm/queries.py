@@ -21,8 +21,10 @@ from loanmart.llm.near_dedup import near_duplicates
 from loanmart.llm.quality_classifier import score_quality
 from loanmart.llm.secret_scan import find_secrets
 from loanmart.llm.source_mixing import mix_sources
+from loanmart.llm.token_alignment import align_tokenizers
 from loanmart.llm.token_counts import count_tokens
 from loanmart.llm.toxicity import fit_toxicity, score_toxicity
+from loanmart.llm.vector_search import nearest_vectors
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -108,3 +110,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return score_quality(documents(spark, folder), labels.where(~held_out)).withColumn("held_out", held_out)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary overlap in every document."""
+    aligned = align_tokenizers(documents(spark, folder), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, among all embeddings, of every fiftieth one."""
+    return nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
