@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from loanmart.llm.byte_bpe import SPLIT_PATTERN
 from loanmart.llm.text import materialise
 
 BLOCK_UNITS = 500_000  # units of text from which a block of documents is complete
+UNITS_AT_ONCE = 20_000  # distinct units that are aligned together
 _CUTS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -89,6 +91,7 @@ class ByteLevelTokens:
         ids = {t: i for t, i in model["model"]["vocab"].items() if t not in special}
         ranks = {bytes(letters[c] for c in token): i for token, i in ids.items()}
         self.bytes = {i: token for token, i in ranks.items()}
+        self.sizes = np.array([len(self.bytes.get(i, b"")) for i in range(max(self.bytes) + 1)])
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, units: list[str]) -> list[list[int]]:
@@ -105,6 +108,7 @@ class PieceTokens:
         self.bytes = [
             bytes.fromhex(found[1]) if (found := as_byte.fullmatch(piece)) else piece.replace("▁", " ").encode() for piece in pieces
         ]
+        self.sizes = np.array([len(token) for token in self.bytes])
 
     def encode(self, units: list[str]) -> list[list[int]]:
         return self.model.encode(units, num_threads=1)
@@ -127,94 +131,102 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[np.append(0, ends)])
 
 
-def align_units(units: list[str], first: ByteLevelTokens, second: PieceTokens) -> tuple[np.ndarray, dict[str, np.ndarray], list[str]]:
+def align_units(units: list[str], first: ByteLevelTokens, second: PieceTokens) -> tuple[np.ndarray, ...]:
     """Links and groups of the tokens of each unit of text.
 
-    Returns the links as (unit, first id, second id) rows in the order of units, measures
-    by name with one value for each unit, and the units' groups as text, with None where
-    the tokens don't give the unit's bytes back.
+    Returns, for every link in the order of the text, its unit, its packed ids and which of the two
+    tokens end with it (1 the first, 2 the second, 3 both and with them a group); then
+    the MEASURES with one value for each unit, and whether its tokens give its bytes back.
     """
-    sides, fits = [], np.ones(len(units), bool)
-    for tokenizer in (first, second):
-        ids = tokenizer.encode(units)
-        fits &= [b"".join(map(tokenizer.bytes.__getitem__, part)) == f" {unit}".encode() for part, unit in zip(ids, units)]
-        sides.append((tokenizer, ids))
-    flat, ends, counts = [], [], []
-    for tokenizer, ids in sides:
-        kept = [part if fit else [] for part, fit in zip(ids, fits)]
-        flat.append(np.array([i for part in kept for i in part], np.int64))
-        ends.append(np.cumsum([len(tokenizer.bytes[i]) for i in flat[-1].tolist()], dtype=np.int64))
-        counts.append(np.array([len(part) for part in kept], np.int64))
+    both = [tokenizer.encode(units) for tokenizer in (first, second)]
+    written = [f" {unit}".encode() for unit in units]
+    fits = [
+        b"".join(map(first.bytes.__getitem__, a)) == text == b"".join(map(second.bytes.__getitem__, b))
+        for a, b, text in zip(*both, written)
+    ]
+    if not all(fits):
+        both = [[part if fit else [] for part, fit in zip(ids, fits)] for ids in both]
+    flat = [np.fromiter(chain.from_iterable(ids), np.int64) for ids in both]
+    ends = [np.cumsum(sizes[ids]) for sizes, ids in zip((first.sizes, second.sizes), flat)]
     n_bytes = int(ends[0][-1]) if len(ends[0]) else 0
-    tokens = [incidence(e) for e in ends]
-    of_byte = [transpose(side, n_bytes) for side in tokens]
-    links = multiply(tokens[0], of_byte[1], max(1, len(flat[1])))
-    unit_of_token = np.repeat(np.arange(len(units)), counts[0])
-    linked = np.column_stack([unit_of_token[links.rows], flat[0][links.rows], flat[1][links.columns]])
+    of_byte = [transpose(incidence(e), n_bytes) for e in ends]
+    links = multiply(incidence(ends[0]), of_byte[1], max(1, len(flat[1])))
+    n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(units)) for ids in both)
+    unit_of_token = np.repeat(np.arange(len(units)), n_a)
+    unit_of_link = unit_of_token[links.rows]
 
     groups = incidence(np.intersect1d(*ends, assume_unique=True))
-    members = [multiply(groups, of_byte[i], max(1, len(flat[i]))) for i in (0, 1)]
-    sizes = [np.diff(side.starts) for side in members]
-    unit_of_group = unit_of_token[members[0].columns[members[0].starts[:-1]]]
-    named = [list(map(str, ids[side.columns].tolist())) for ids, side in zip(flat, members)]
-    bounds = [side.starts.tolist() for side in members]
-    written = [
-        f"{','.join(named[0][a:b])}|{','.join(named[1][c:d])}"
+    members = [multiply(groups, side, max(1, len(ids))) for side, ids in zip(of_byte, flat)]
+    n_groups = np.bincount(unit_of_token[members[0].columns[members[0].starts[:-1]]], minlength=len(units))
+    shared = np.diff(members[0].starts) * np.diff(members[1].starts)
+    measures = np.array([n_a, n_b, n_groups, np.bincount(unit_of_link, minlength=len(units)), _sums(shared, np.cumsum(n_groups))])
+    ending = [np.append(np.diff(side) != 0, np.ones(min(1, len(side)), bool)) for side in (links.rows, links.columns)]
+    pairs = flat[0][links.rows] << 32 | flat[1][links.columns]
+    return unit_of_link, pairs, (ending[0] + 2 * ending[1]).astype(np.uint8), measures, np.array(fits, bool)
+
+
+def written_groups(pairs: np.ndarray, ending: np.ndarray) -> list[str]:
+    """``a1,a2|b1`` for each group of the links, in their order."""
+    group = np.cumsum(ending == 3) - (ending == 3)
+    names, bounds = [], []
+    for side, ids in ((1, pairs >> 32), (2, pairs & (2**32 - 1))):
+        last = ending & side > 0
+        names.append(list(map(str, ids[last].tolist())))
+        bounds.append(np.append(0, np.cumsum(np.bincount(group[last]))).tolist())
+    return [
+        f"{','.join(names[0][a:b])}|{','.join(names[1][c:d])}"
         for a, b, c, d in zip(bounds[0], bounds[0][1:], bounds[1], bounds[1][1:])
     ]
-    per_unit = np.bincount(unit_of_group, minlength=len(units))
-    at = np.append(0, np.cumsum(per_unit)).tolist()
-    texts = [";".join(written[a:b]) if fit else None for a, b, fit in zip(at, at[1:], fits)]
-    measures = {
-        "n_a": counts[0],
-        "n_b": counts[1],
-        "n_groups": per_unit,
-        "n_links": np.bincount(linked[:, 0], minlength=len(units)),
-        "n_shared": _sums(sizes[0] * sizes[1], np.cumsum(per_unit)),
-    }
-    return linked, measures, texts
 
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
 
 
 def _align_block(ids: list, texts: list[str], tokenizers: tuple[ByteLevelTokens, PieceTokens], id_type: pa.DataType) -> pa.RecordBatch:
-    """One row for a block: its documents as unit numbers, its units' measures and links, and how often each id pair is linked."""
+    """One row for a block: how often each id pair is linked, and, packed, its documents as unit numbers with the units' links."""
     numbers = _Numbers()
     used = [np.fromiter(map(numbers.__getitem__, _CUTS.split(text)), np.int32) if text else np.zeros(0, np.int32) for text in texts]
-    linked, measures, groups = align_units(list(numbers), *tokenizers)
-    fits = np.array([g is not None for g in groups], bool)
-    used = [units if fits[units].all() else units[:0] for units in used]
+    units = list(numbers)
+    del numbers
+    parts = [align_units(units[at : at + UNITS_AT_ONCE], *tokenizers) for at in range(0, max(1, len(units)), UNITS_AT_ONCE)]
+    unit_of_link = np.concatenate([part[0] + i * UNITS_AT_ONCE for i, part in enumerate(parts)])
+    pairs, pair = np.unique(np.concatenate([part[1] for part in parts]), return_inverse=True)
+    ending, fits = (np.concatenate([part[i] for part in parts]) for i in (2, 4))
+    used = [numbers if fits[numbers].all() else numbers[:0] for numbers in used]
     flat = np.concatenate([np.zeros(0, np.int32), *used])
-    pairs, pair = np.unique(linked[:, 1] << 32 | linked[:, 2], return_inverse=True)
-    times = np.bincount(flat, minlength=len(groups))
-    n = np.bincount(pair, times[linked[:, 0]], len(pairs)).astype(np.int64)
-    packed = {
-        "doc_ends": np.cumsum([len(units) for units in used], dtype=np.int64),
-        "units": flat,
-        "measures": np.array([measures[name] for name in MEASURES], np.int64),
-        "links": pair.astype(np.int32),
+    n = np.bincount(pair, np.bincount(flat, minlength=len(fits))[unit_of_link], len(pairs)).astype(np.int64)
+    columns = {
+        "doc_ids": pa.array(ids, id_type),
+        "sizes": pa.array([len(numbers) for numbers in used], pa.int64()),
+        "units": pa.array(flat),
+        "measures": pa.array(np.concatenate([part[3] for part in parts], axis=1).reshape(-1)),
+        "links": pa.array(pair.astype(np.int32)),
+        "ending": pa.array(ending),
     }
-    columns = {"doc_ids": pa.array([ids], pa.list_(id_type))} | {name: pa.array([x.tobytes()]) for name, x in packed.items()}
-    columns |= {"groups": pa.array([groups], pa.list_(pa.string()))}
-    return pa.RecordBatch.from_pydict(columns | {"pairs": pa.array([pairs]), "pair_links": pa.array([n])})
+    block = pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(block)
+    packed = pa.array([sink.getvalue().to_pybytes()])
+    return pa.RecordBatch.from_pydict({"packed": packed, "pairs": pa.array([pairs]), "pair_links": pa.array([n])})
 
 
 def _finish_block(block: pa.Table, known: pa.Table) -> pa.Table:
     """The documents of a block, given the corpus-wide links of its id pairs."""
-    row = block.to_pylist()[0]
-    ends, units, links = (np.frombuffer(row[name], kind) for name, kind in (("doc_ends", np.int64), ("units", np.int32), ("links", np.int32)))
-    measures = np.frombuffer(row["measures"], np.int64).reshape(len(MEASURES), -1)
-    count, best = np.zeros((2, len(known)), np.int64)
-    at = known["pos"].to_numpy()
-    count[at], best[at] = known["count"].to_numpy(), known["is_best"].to_numpy()
+    stored = pa.ipc.open_stream(block["packed"][0].as_buffer()).read_next_batch()
+    part = {name: column.flatten() for name, column in zip(stored.schema.names, stored.columns)}
+    ends, units, links = np.cumsum(part["sizes"].to_numpy()), part["units"].to_numpy(), part["links"].to_numpy()
+    measures = part["measures"].to_numpy().reshape(len(MEASURES), -1)
+    order = np.argsort(known["pos"].to_numpy())
+    pairs, count, best = (known[name].to_numpy()[order] for name in ("pair", "count", "is_best"))
     link_ends = np.cumsum(measures[MEASURES.index("n_links")])
     of_units = [*measures, _sums(best[links], link_ends), _sums(count[links], link_ends)]
-    names = [*MEASURES, "n_best", "count_sum"]
-    columns = {"doc_id": block["doc_ids"].combine_chunks().flatten()}
-    columns |= {name: pa.array(_sums(values[units], ends)) for name, values in zip(names, of_units)}
-    numbers, starts = units.tolist(), [0, *ends.tolist()]
-    columns["groups"] = pa.array([";".join(map(row["groups"].__getitem__, numbers[a:b])) for a, b in zip(starts, starts[1:])], pa.string())
+    columns = {"doc_id": part["doc_ids"]}
+    columns |= {name: pa.array(_sums(values[units], ends)) for name, values in zip((*MEASURES, "n_best", "count_sum"), of_units)}
+    written = iter(written_groups(pairs[links], part["ending"].to_numpy()))
+    groups = [";".join(islice(written, n)) for n in measures[MEASURES.index("n_groups")].tolist()]
+    starts = [0, *ends.tolist()]
+    columns["groups"] = pa.array((";".join(map(groups.__getitem__, units[a:b].tolist())) for a, b in zip(starts, starts[1:])), pa.string())
     return pa.table(columns)
 
 
@@ -251,8 +263,7 @@ def align_tokenizers(docs: DataFrame, vocabulary: str, model: bytes, block_units
 
     found = docs.select("doc_id", "text").mapInArrow(
         align,
-        f"doc_ids array<{kind}>, doc_ends binary, units binary, measures binary, links binary,"
-        " groups array<string>, pairs array<long>, pair_links array<long>",
+        "packed binary, pairs array<long>, pair_links array<long>",
     )
     blocks = materialise(found.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
     linked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_links"))).select(
@@ -261,7 +272,6 @@ def align_tokenizers(docs: DataFrame, vocabulary: str, model: bytes, block_units
     counts = linked.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("second", F.col("pair").bitwiseAND(2**32 - 1))
     most = counts.groupBy("second").agg(F.max("count").alias("most"))  # at most one row for each id of B
     judged = counts.join(F.broadcast(most), "second").select("pair", "count", (F.col("count") == F.col("most")).cast("long").alias("is_best"))
-    known = linked.join(judged, "pair").select(F.col("block").alias("of_block"), "pos", "count", "is_best")
+    known = linked.join(judged, "pair").select(F.col("block").alias("of_block"), "pos", "pair", "count", "is_best")
     numbers = ", ".join(f"{name} long" for name in (*MEASURES, "n_best", "count_sum"))
-    rest = blocks.drop("pairs", "pair_links")
-    return rest.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_finish_block, f"doc_id {kind}, {numbers}, groups string")
+    return blocks.select("block", "packed").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_finish_block, f"doc_id {kind}, {numbers}, groups string")
