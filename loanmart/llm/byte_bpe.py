@@ -37,8 +37,8 @@ def load_encoding(rank_lines: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encode(rank_lines: bytes, pattern: str):
-    """Replace the last column, texts, by their token ids."""
+def _encode(rank_lines: bytes, pattern: str, decode: bool):
+    """Replace the last column, texts, by their token ids, and by what these decode to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_lines, pattern)
@@ -46,12 +46,28 @@ def _encode(rank_lines: bytes, pattern: str):
             ids = [encoding.encode_to_numpy(text.as_py()) for text in batch.columns[-1]]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
+            found = {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))}
+            if decode:
+                found["decoded"] = _decoded(found["ids"], load_tokens(rank_lines, pattern))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found.values()], names=[*batch.schema.names[:-1], *found])
 
     return run
 
 
+@lru_cache(maxsize=2)
+def load_tokens(rank_lines: bytes, pattern: str) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    encoding = load_encoding(rank_lines, pattern)
+    return {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
+
+
+def _decoded(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The joined bytes of each list's tokens."""
+    flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+    parts = np.split(flat, ends[:-1]) if len(ends) else []
+    return pa.array([b"".join(map(tokens.__getitem__, part.tolist())) for part in parts], pa.binary())
+
+
 def boundaries(chunk: str, start: int, last: bool, pattern: str) -> tuple[list[int], list[int]]:
     """Piece starts that a chunk finds in its overlaps with the chunks before and after it."""
     split = regex.compile(pattern)
@@ -97,36 +113,39 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_texts(
-    docs: DataFrame, rank_lines: bytes, pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS
+    docs: DataFrame, rank_lines: bytes, pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS, decode: bool = False
 ) -> DataFrame:
     """doc_id and ids (array of token ids) of every text, without special tokens.
 
+    With ``decode`` also ``decoded``, the bytes of the tokens joined again. Both are made in one
+    step, so that a task keeps one copy of the vocabulary.
+
     ``rank_lines`` is the content of a rank file: base64 token and rank on each line.
     A null or empty text has no tokens. Repeated rows are encoded one by one, an
     empty table gives an empty result and extra columns are ignored.
     """
     short, long = split_long_texts(docs, chunk_chars)
-    run, kind = _encode(rank_lines, pattern), docs.schema["doc_id"].dataType.simpleString()
+    run, kind = _encode(rank_lines, pattern, decode), docs.schema["doc_id"].dataType.simpleString()
+    found = "ids array<int>, decoded binary" if decode else "ids array<int>"
     cut = long.join(_cuts(long, pattern, chunk_chars), "row").select("row", "cuts", "text")
     pieces = cut.mapInArrow(_stretches, "row long, start long, text string").repartition("row", "start")
-    encoded = pieces.mapInArrow(run, "row long, start long, ids array<int>")
-    joined = encoded.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("parts"))
-    whole = long.select("row", "doc_id").join(joined, "row").select("doc_id", F.flatten("parts.ids").alias("ids"))
-    return short.mapInArrow(run, f"doc_id {kind}, ids array<int>").union(whole)
+    encoded = pieces.mapInArrow(run, f"row long, start long, {found}")
+    parts = F.sort_array(F.collect_list(F.struct(*encoded.columns[1:]))).alias("parts")
+    # Texts are cut between characters, so every part decodes to whole ones.
+    texts = [F.array_join(F.col("parts.decoded").cast("array<string>"), "").cast("binary").alias("decoded")] if decode else []
+    joined = encoded.groupBy("row").agg(parts).select("row", F.flatten("parts.ids").alias("ids"), *texts)
+    whole = long.select("row", "doc_id").join(joined, "row").drop("row")
+    return short.mapInArrow(run, f"doc_id {kind}, {found}").union(whole)
 
 
 def decode_ids(encoded: DataFrame, rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``decoded``, the concatenated bytes of the tokens, to rows whose last column is ``ids``; null ids decode to nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_lines, pattern)
-        tokens = encoding.token_byte_values()
-        by_id = dict(zip((encoding.encode_single_token(t) for t in tokens), tokens)).__getitem__
+        tokens = load_tokens(rank_lines, pattern)
         for batch in batches:
-            ids = batch.columns[-1].flatten().to_numpy()
-            ends = np.cumsum(batch.columns[-1].value_lengths().fill_null(0).to_numpy())
-            texts = [b"".join(map(by_id, part.tolist())) for part in np.split(ids, ends[:-1])] if len(ends) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            decoded = _decoded(batch.columns[-1], tokens)
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(run, f"{schema}, decoded binary")

@@ -37,7 +37,7 @@ PAIR_SHARE = 0.1  # of a probability that comes from the pair with the token bef
 # Words with at least this share of all tokens are known to every task: at most a million words.
 FREQUENT_SHARE = 1e-6
 END = b"\n"  # the token after the last word; no word holds white space
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 TOKENS_AT_ONCE = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)

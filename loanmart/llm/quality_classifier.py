@@ -3,7 +3,8 @@
 A logistic model of surface measures judges each text by itself. Sites add what is
 known about their other documents: labelled ones are summed per host and per path, and
 a hierarchy of Beta priors draws a host's rate towards the global one and a path's
-towards its host's, the more the fewer labels it has. The three combine as log-odds.
+towards its host's, the more the fewer labels it has. How strongly is learnt from the
+labels too: the less sites differ, the more a prior is worth. Text and site combine as log-odds.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.text import materialise
+from loanmart.llm.text import materialise, sample_labels
 from loanmart.llm.text_stats import measure
 
 SAMPLE_ROWS = 50_000  # labelled rows that the text model is fitted on, at most
-# Labels that a prior is worth: how many a site needs to count as much as the level above it.
-HOST_PRIOR, PATH_PRIOR = 20.0, 10.0
+# Bounds of what a prior is worth in labels: how many a site needs to count as much as the level above it.
+LEAST_PRIOR, MOST_PRIOR = 1.0, 1_000.0
 RIDGE = 0.01
 
 
@@ -60,6 +61,21 @@ def _logit(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
+def prior_strength(sites: DataFrame, expected: Column) -> float:
+    """How many labels the rates expected of the sites are worth, by the method of moments.
+
+    ``sites`` has n labels a site with good ones among them. If sites only differed by chance,
+    the squares of good - n * expected would add up to the sum of n * spread, where spread is expected *
+    (1 - expected); what they exceed it by tells how much the sites themselves vary.
+    """
+    n, spread = F.col("n"), expected * (1 - expected)
+    squares, chance, room = sites.agg(
+        F.sum((F.col("good") - n * expected) ** 2), F.sum(n * spread), F.sum(n * (n - 1) * spread)
+    ).first()
+    excess = (squares or 0.0) - (chance or 0.0)
+    return MOST_PRIOR if excess <= 0 else float(np.clip((room or 0.0) / excess - 1, LEAST_PRIOR, MOST_PRIOR))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """doc_id, text_score, site_rate, score (0 to 1) and kept (score of 0.5 or more) of every document.
 
@@ -74,20 +90,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     texts = docs.select("doc_id", site(host).alias("host"), site(path).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
     rows = materialise(texts.mapInArrow(_with_features, f"doc_id {kind}, host string, path string, features array<double>"), "text-features")
     known = rows.join(labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("good")), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("features", "good").toPandas()
+    sample = sample_labels(known, SAMPLE_ROWS).select("features", "good").toPandas()
     good = sample["good"].to_numpy(float)
     if not 0 < good.sum() < len(good):
         half = F.lit(0.5)
         return rows.select("doc_id", half.alias("text_score"), half.alias("site_rate"), half.alias("score"), F.lit(True).alias("kept"))
     beta = _fit(np.array(sample["features"].tolist()), good)
-    overall = float(np.clip(good.mean(), 1e-3, 1 - 1e-3))
 
     # Sums per path; hosts are the sums of their paths.
-    paths = known.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n"))
-    hosts = paths.groupBy("host").agg(((F.sum("good") + HOST_PRIOR * overall) / (F.sum("n") + HOST_PRIOR)).alias("host_rate"))
-    path_rates = paths.join(hosts, "host").select(
-        "host", "path", ((F.col("good") + PATH_PRIOR * F.col("host_rate")) / (F.col("n") + PATH_PRIOR)).alias("path_rate")
-    )
+    paths = materialise(known.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n")), "site-labels")
+    all_good, all_n = paths.agg(F.sum("good"), F.sum("n")).first()
+    overall = float(np.clip(all_good / all_n, 1e-3, 1 - 1e-3))
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    strength = prior_strength(hosts, F.lit(overall))
+    hosts = hosts.select("host", ((F.col("good") + strength * overall) / (F.col("n") + strength)).alias("host_rate"))
+    within = paths.join(hosts, "host")
+    strength = prior_strength(within, F.col("host_rate"))
+    path_rates = within.select("host", "path", ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("path_rate"))
     rate = F.coalesce("path_rate", "host_rate", F.lit(overall))
     text_odds = F.aggregate(
         F.zip_with("features", F.array(*[F.lit(float(b)) for b in beta]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b

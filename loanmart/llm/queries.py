@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.byte_bpe import decode_ids, encode_texts
+from loanmart.llm.byte_bpe import encode_texts
 from loanmart.llm.exact_dedup import exact_dedup
 from loanmart.llm.language_model import score_texts
 from loanmart.llm.line_rules import apply_line_rules
@@ -51,8 +51,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(documents(spark, folder), ranks), ranks)
+    decoded = encode_texts(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

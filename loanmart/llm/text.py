@@ -33,6 +33,16 @@ def materialise(df: DataFrame, name: str, *by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_labels(labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` labels, those with the smallest hashes of doc_id, so the same ones on every run.
+
+    Hashes beyond the share that is needed, with some room for chance, never leave their tasks.
+    """
+    share = min(1.0, (rows + 6 * rows**0.5) / max(1, labels.count()))
+    few = labels.where(F.xxhash64("doc_id") <= F.lit(int(2**64 * share) - 2**63 - 1))
+    return few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+
 # Characters from which a text is worked on in chunks by several tasks.
 CHUNK_CHARS = 65_536
 

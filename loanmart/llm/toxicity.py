@@ -20,11 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.text import materialise, utf8
+from loanmart.llm.text import materialise, sample_labels, utf8
 
-# Bounds of what is learnt: labelled rows in the sample and terms in the lexicon.
-SAMPLE_ROWS = 50_000
-MAX_TERMS = 2_000
+SAMPLE_ROWS = 50_000  # labelled rows to learn from
 # Evidence (log-likelihood ratio) from which a word counts as a term.
 LEAST_EVIDENCE = 12.0
 # Distinct neighbourhoods per toxic document with the word: copies of one text repeat theirs.
@@ -39,11 +37,9 @@ KINDS = ("abuse", "quoted", "misspelled", "misspelled_quoted")
 PRIOR_BIAS, PRIOR_WEIGHTS, PRIOR_STRENGTH = -2.0, np.array([4.0, 1.0, 3.0, 0.5]), 0.1
 
 _PARTS = re.compile(r"\w+")
-# Runs without ASCII white space from this many bytes on are no single words: other spaces,
-# punctuation or markup join their words, which are then read one by one.
-LONG_RUN = 200
-_PIECES = re.compile(r"\w+\W*|\W+")
-REMEMBERED = 1_000_000
+_PIECES = re.compile(r"\W*\w+\W*|\W+")
+# Runs without ASCII white space that are remembered: how many, and up to how many bytes.
+REMEMBERED, REMEMBERED_BYTES = 100_000, 200
 
 
 def spell(word: str, trie: dict) -> int:
@@ -91,7 +87,7 @@ class ToxicityModel:
 
 
 class _Matcher(dict):
-    """Kind of match (0 none, 1 exact, 2 misspelled) of white-space separated words, remembered."""
+    """Kind of match (0 none, 1 exact, 2 misspelled) of runs without white space, remembered; the clearest if there are several."""
 
     def __init__(self, model: ToxicityModel) -> None:
         super().__init__()
@@ -132,24 +128,23 @@ class _Matcher(dict):
         return kind
 
     def __missing__(self, word: bytes) -> int:
-        """-1 for a long run, which isn't remembered."""
-        if len(word) >= LONG_RUN:
-            return -1
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = kind = self.kind(word)
+        kind = self.kind(word)
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) > REMEMBERED:
+                self.clear()
+            self[word] = kind
         return kind
 
     def matches(self, text: bytes) -> list[int]:
-        """How many matches of each of the KINDS a text has."""
+        """How many matches of each of the KINDS a text has.
+
+        Other spaces, punctuation and markup may join words to one run; each counts by itself.
+        """
         words, found = text.split(), [0, 0, 0, 0]
-        kinds = list(map(self.__getitem__, words))
-        if not any(kinds):
+        if not any(map(self.__getitem__, words)):
             return found
-        if -1 in kinds:
-            words = [piece for word in words for piece in (_pieces(word) if len(word) >= LONG_RUN else (word,))]
-            kinds = [self[word] if len(word) < LONG_RUN else self.kind(word) for word in words]
-        for at, kind in enumerate(kinds):
+        words = [piece for word in words for piece in ((word,) if word.isalnum() else _pieces(word))]
+        for at, kind in enumerate(map(self.__getitem__, words)):
             if kind:
                 before = b" ".join(words[max(0, at - WINDOW) : at + 1]).decode("utf-8", "replace").lower()
                 after = b" ".join(words[at : at + WINDOW + 1]).decode("utf-8", "replace").lower()
@@ -160,7 +155,7 @@ class _Matcher(dict):
 
 
 def _pieces(run: bytes) -> list[bytes]:
-    """The words of a long run, each with what follows it up to the next."""
+    """The words of a run, each with what follows it up to the next."""
     return [piece.encode() for piece in _PIECES.findall(run.decode("utf-8", "replace"))]
 
 
@@ -220,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     and small enough to send to every task. Without labels, the model has no terms.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    sample = sample_labels(known, sample_rows)
     texts = materialise(docs.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
     n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not n.get(0) or not n.get(1):
@@ -236,7 +231,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     places = texts.where("toxic = 1").mapInArrow(_neighbourhoods, "word string, around long")
     variety = places.groupBy("word").agg(F.count_distinct("around").alias("places"))
     terms = ranked.join(variety, "word").where(F.col("places") >= LEAST_VARIETY * F.col("toxic"))
-    model = ToxicityModel([r["word"] for r in terms.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect()])
+    model = ToxicityModel([r["word"] for r in terms.orderBy("word").collect()])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = model.matcher()
