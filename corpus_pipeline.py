@@ -3,8 +3,10 @@
 ``run(spark, folder)`` applies the STAGES to ``documents.parquet`` of a delivery folder.
 Every stage takes what its predecessor kept and is written out before the next one
 starts, so a failed run can go on from the last finished stage. All but the last return
-the columns of the documents table. Rows are named by doc_id; a row without one can't be
-singled out, so only the exact stage ever drops it.
+the columns of the documents table, extra ones included.
+
+Decisions are applied by a written row number, so each falls on its own row even where a
+doc_id is missing or repeated. An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.byte_bpe import decode_ids, encode_texts
+from loanmart.llm.byte_bpe import encode_texts
 from loanmart.llm.exact_dedup import exact_dedup
 from loanmart.llm.near_dedup import near_duplicates
 from loanmart.llm.queries import SOURCE_WEIGHTS, documents, tokenizer_file
@@ -21,25 +23,34 @@ from loanmart.llm.text import materialise
 from loanmart.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't in ``dropped``, which grows with the corpus and is never broadcast."""
-    return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(row, doc) with every document as one value, and the same rows for an operator: the row number as doc_id, text and source."""
+    rows = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    return rows, rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row isn't in ``dropped``, which grows with the corpus and is never broadcast."""
+    return rows.join(dropped.select(F.col("doc_id").alias("row")).hint("merge"), "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learnt from all labelled documents, doesn't reject."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    rows, texts = _numbered(docs)
+    return _without(rows, score_toxicity(texts, model).where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document for each text; of rows repeated with the same doc_id and text, one stays."""
-    return _without(docs, exact_dedup(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
+    """One document for each text, the first in the table."""
+    rows, texts = _numbered(docs)
+    return _without(rows, exact_dedup(texts).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document, the first, of each group that shares 80% of its five-word shingles."""
+    rows, texts = _numbered(docs)
+    return _without(rows, near_duplicates(texts).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,17 +58,16 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents without words take no room in the mix and leave here.
     """
-    taken = mix_sources(docs, SOURCE_WEIGHTS).where("size > 0").groupBy("doc_id").agg(
-        F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("times")
-    )
-    chosen = docs.join(taken.where("times > 0").hint("merge"), docs["doc_id"].eqNullSafe(taken["doc_id"])).drop(taken["doc_id"])
-    return chosen.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    rows, texts = _numbered(docs)
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("times")
+    taken = mix_sources(texts, SOURCE_WEIGHTS).where("size > 0").select(F.col("doc_id").alias("row"), times)
+    chosen = rows.join(taken.where("times > 0").hint("merge"), "row")
+    return chosen.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, token ids and the text decoded from them again."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    decoded = encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return decoded.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
