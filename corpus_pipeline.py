@@ -5,12 +5,12 @@ Every stage takes what its predecessor kept and is written out before the next o
 starts, so a failed run can go on from the last finished stage. All but the last return
 the columns of the documents table, extra ones included.
 
-Decisions are applied by a written row number, so each falls on its own row even where a
-doc_id is missing or repeated. An empty table stays empty in every stage.
+Decisions are applied to single rows, even where a doc_id is missing or repeated. An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,16 @@ from loanmart.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(row, doc) with every document as one value, and the same rows for an operator: the row number as doc_id, text and source."""
-    rows = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    """(row, doc) with every document as one value, and the same rows for an operator: the row as doc_id, text and source.
+
+    A row is named by its file and its place there, a name that outlives lost executors.
+    Documents that aren't read from files are written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(F.xxhash64(place["file_path"], place["row_index"]).alias("row"), F.struct("*").alias("doc"))
+    except AnalysisException:
+        return _numbered(materialise(docs, "documents"))
     return rows, rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")
 
 
@@ -37,18 +45,18 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learnt from all labelled documents, doesn't reject."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rows, texts = _numbered(docs)
-    return _without(rows, score_toxicity(texts, model).where("predicted = 1"))
+    scored = score_toxicity(docs.select(F.struct("*").alias("doc_id"), "text"), model)
+    return scored.where("predicted = 0").select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document for each text, the first in the table."""
+    """One document for each text."""
     rows, texts = _numbered(docs)
     return _without(rows, exact_dedup(texts).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the first, of each group that shares 80% of its five-word shingles."""
+    """One document of each group that shares 80% of its five-word shingles."""
     rows, texts = _numbered(docs)
     return _without(rows, near_duplicates(texts).where("not kept"))
 
