@@ -52,15 +52,3 @@ def dpd_bucket(dpd: Column) -> Column:
         .when(dpd < 90, "60-89")
         .otherwise("90+")
     )
-
-
-def dpd_bucket_rank(bucket: Column) -> Column:
-    """Order of a bucket for picking the worst state; 'unknown' ranks lowest."""
-    return (
-        F.when(bucket == "unknown", 0)
-        .when(bucket == "current", 1)
-        .when(bucket == "1-29", 2)
-        .when(bucket == "30-59", 3)
-        .when(bucket == "60-89", 4)
-        .when(bucket == "90+", 5)
-    )

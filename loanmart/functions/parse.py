@@ -31,18 +31,22 @@ def loose_date(text: Column) -> Column:
     return F.when(text.rlike(LOOSE_DAY_PATTERN), text.try_cast("date"))
 
 
+# A decimal number with an optional sign and exponent. A cast alone would also read
+# '10d', '0x1p3' and 'Infinity' as numbers.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def whole_number(text: Column) -> Column:
     """Numeric text to a 32-bit integer truncated toward zero: '6.0' -> 6, '10.7' -> 10.
 
-    Text that is not a finite number in the integer range is NULL.
+    Text that is not a number in the integer range is NULL.
     """
-    as_double = text.try_cast("double")
-    return F.when(~F.isnan(as_double), as_double.try_cast("int"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double").try_cast("int"))
 
 
 def amount(text: Column) -> Column:
-    """Amount text to a 32-bit float; surrounding spaces are ignored and 'NaN' stays NaN."""
-    return text.try_cast("float")
+    """Amount text to a 32-bit float, other text to NULL; surrounding spaces are ignored and 'NaN' stays NaN."""
+    return F.when(text.rlike(NUMBER_PATTERN) | is_nan_text(text), text.try_cast("float"))
 
 
 def is_nan_text(text: Column) -> Column:

@@ -11,11 +11,12 @@ GOLD_COLUMNS = ["loan_id", "Customer_ID", "label", "label_def", "snapshot_date"]
 GOLD_DDL = "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
 
 
-def label_rows(silver: DataFrame, dpd: int, mob: int) -> DataFrame:
+def label_rows(silver: DataFrame, dpd: int, mob: int, *kept: str) -> DataFrame:
     """Label every silver row sitting at month on book ``mob``.
 
     label = 1 when dpd >= ``dpd`` (NULL dpd gives 0). A loan that was late and
-    has caught up is good at that date. Repeated rows stay repeated.
+    has caught up is good at that date. Repeated rows stay repeated. Columns named
+    in ``kept`` stay beside the label.
     """
     return silver.where(F.col("mob") == F.lit(mob)).select(
         "loan_id",
@@ -23,6 +24,7 @@ def label_rows(silver: DataFrame, dpd: int, mob: int) -> DataFrame:
         default_flag(F.col("dpd"), F.lit(dpd)).alias("label"),
         F.lit(label_definition_name(dpd, mob)).alias("label_def"),
         "snapshot_date",
+        *kept,
     )
 
 

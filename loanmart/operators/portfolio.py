@@ -461,8 +461,3 @@ def installment_sequence_anomalies(silver: DataFrame) -> DataFrame:
         .select("loan_id", "snapshot_date", "mob", expected.cast("int").alias("expected_mob"))
         .where(F.col("mob") != F.col("expected_mob"))
     )
-
-
-def bucket_order() -> list[str]:
-    """The six dpd buckets in ageing order."""
-    return list(DPD_BUCKETS)

@@ -58,8 +58,7 @@ def is_late(received_at: Column, snapshot_text: Column, limit_days: int = LATENE
 
 def late_updates(updates: DataFrame, limit_days: int = LATENESS_LIMIT_DAYS) -> DataFrame:
     """Messages that arrived more than ``limit_days`` days after their snapshot's midnight UTC."""
-    msgs = distinct_messages(updates)
-    late = msgs.where(is_late(F.col("received_at"), F.col("snapshot_date"), limit_days))
+    late = distinct_messages(updates.where(is_late(F.col("received_at"), F.col("snapshot_date"), limit_days)))
     return late.select(
         "update_id",
         "loan_id",
@@ -71,15 +70,6 @@ def late_updates(updates: DataFrame, limit_days: int = LATENESS_LIMIT_DAYS) -> D
     )
 
 
-def route_messages(updates: DataFrame, limit_days: int = LATENESS_LIMIT_DAYS) -> DataFrame:
-    """Add ``route``: 'quarantine' for undated or late messages, else 'bronze'."""
-    undated = iso_date(F.col("snapshot_date")).isNull()
-    late = is_late(F.col("received_at"), F.col("snapshot_date"), limit_days)
-    return updates.withColumn(
-        "route", F.when(undated | late, F.lit("quarantine")).otherwise(F.lit("bronze"))
-    )
-
-
 def merge_updates(extract: DataFrame, latest: DataFrame) -> DataFrame:
     """The extract with each updated (loan_id, snapshot_date text) replaced by its latest version.
 

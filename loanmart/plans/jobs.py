@@ -11,12 +11,15 @@ folder, then read the stores back, as a data team's downstream jobs would.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.calendar import month_starts
-from loanmart.operators import curves, histories, modelling, portfolio, quality, requests, updates
+from loanmart.operators import (
+    borrowers, curves, drift, histories, label_history, modelling, paths, payments, portfolio, quality, requests, survival, updates,
+)
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.plans import medallion
@@ -30,6 +33,7 @@ from loanmart.sources.extract import (
     read_updates,
     table_path,
 )
+from loanmart.sources.lookup import read_loans, write_loan_history
 
 WINDOW_START = "2023-01-01"
 WINDOW_END = "2024-12-01"
@@ -38,6 +42,7 @@ STANDARD_MOB = 6
 STANDARD_DATES = month_starts(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
 
 _STANDARD: dict[tuple, MedallionStores] = {}
+_STORED: dict[tuple, str] = {}
 
 
 def extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -375,6 +380,77 @@ def dpd_from_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return histories.dpd_from_payments(silver, spark.read.parquet(table_path(sf_dir, "loan_payments")))
 
 
+def payment_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which payment settled which installment, and which installments a returned payment opened again."""
+    return payments.allocate_payments(
+        spark.read.parquet(table_path(sf_dir, "loan_payments")), payments.loan_terms(extract(spark, sf_dir))
+    )
+
+
+def default_survival_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of loans still free of default at each age, late entry and running loans counted fairly."""
+    return survival.default_survival_curve(standard_silver(spark, sf_dir))
+
+
+def bad_rate_confidence_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bad-rate curve with a 95% band per month on book."""
+    return survival.bad_rate_confidence_bands(standard_silver(spark, sf_dir))
+
+
+def common_paths_to_default(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences of arrears states that at least 5% of defaulting loans pass through."""
+    return paths.common_paths_to_default(standard_silver(spark, sf_dir))
+
+
+def portfolio_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each month's loan mix has moved away from the first month's, per characteristic."""
+    return drift.portfolio_drift(standard_silver(spark, sf_dir), STANDARD_DATES[0])
+
+
+def _stored_once(spark: SparkSession, sf_dir: str, name: str, tables: Sequence[str], write: Callable[[str], None]) -> str:
+    """The folder of a derived table, written on first use in a session and after each new delivery."""
+    key = _delivery_key(spark, sf_dir, name, *tables)
+    if key not in _STORED:
+        path = workspace(spark, name)
+        write(path)
+        _STORED[key] = path
+    return _STORED[key]
+
+
+def returning_borrowers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Borrowers that any two months share and those lost between them, from stored summaries of each month."""
+    write = lambda path: borrowers.borrower_summaries(standard_silver(spark, sf_dir)).write.parquet(path)
+    path = _stored_once(spark, sf_dir, "borrower-summaries", ["lms_loan_daily"], write)
+    return borrowers.returning_borrowers(spark.read.schema("snapshot_date date, borrowers binary").parquet(path), STANDARD_DATES)
+
+
+ENQUIRY = ("LN000000007", "LN000000042", "LN000000123", "LN999999999")
+
+
+def loan_history_lookup(spark: SparkSession, sf_dir: str, loan_ids: Sequence[str] = ENQUIRY) -> DataFrame:
+    """All months of a few named loans, from a stored history laid out for finding single loans."""
+    path = _stored_once(
+        spark, sf_dir, "loan-history", ["lms_loan_daily"], lambda path: write_loan_history(standard_silver(spark, sf_dir), path)
+    )
+    return read_loans(spark, path, loan_ids)
+
+
+# Moments at which the labels are looked back on, 00:00 UTC.
+LOOK_BACKS = tuple(dt.datetime(2025, *day, tzinfo=dt.timezone.utc) for day in ((6, 1), (7, 1), (8, 15), (12, 1)))
+
+
+def labels_as_known_on(spark: SparkSession, sf_dir: str, moments: Sequence[dt.datetime] = LOOK_BACKS) -> DataFrame:
+    """The standard labels as they stood at past moments, from their stored history."""
+
+    def write(path: str) -> None:
+        label_history.label_history(
+            extract(spark, sf_dir), update_feed(spark, sf_dir), STANDARD_DATES, STANDARD_DPD, STANDARD_MOB
+        ).write.parquet(path)
+
+    path = _stored_once(spark, sf_dir, "label-history", ["lms_loan_daily", "lms_loan_updates"], write)
+    return label_history.labels_known_at(spark.read.schema(label_history.HISTORY_DDL).parquet(path), moments)
+
+
 # ------------------------------------------------------------------ quality
 def source_row_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine untypable extract rows into their own table and return it."""
@@ -393,6 +469,11 @@ def customer_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.customer_id_variants(extract(spark, sf_dir))
 
 
+def extract_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which columns of the extract appear, vanish or change type from one month to the next."""
+    return drift.schema_drift(standard_stores(spark, sf_dir).bronze.read())
+
+
 # ------------------------------------------------------------------ updates
 def updates_latest_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest delivered version of each loan snapshot in the update feed."""

@@ -22,7 +22,7 @@ from loanmart.functions.calendar import month_starts, parse_date_argument
 from loanmart.functions.labels import label_definition_name
 from loanmart.operators.gold import GOLD_COLUMNS, GOLD_DDL, label_rows, label_rows_for_definitions
 from loanmart.operators.silver import SILVER_COLUMNS, SILVER_DDL, to_silver
-from loanmart.sources.extract import SOURCE_COLUMNS
+from loanmart.sources.extract import SOURCE_COLUMNS, content_key
 from loanmart.sources.stores import SnapshotStore
 
 LAYERS = ("bronze", "silver", "gold")
@@ -143,8 +143,10 @@ class BackfillResult:
     counts: DataFrame  # layer, snapshot_date, row_count
 
 
-def _run_key(start: dt.date, end: dt.date, dpd: int, mob: int) -> str:
-    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}".encode()).hexdigest()[:16]
+def _run_key(extract: DataFrame, start: dt.date, end: dt.date, dpd: int, mob: int) -> str:
+    """Names a run by its arguments and its extract; an extract without files is never the same again."""
+    content = content_key(extract) or uuid.uuid4().hex
+    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}|{content}".encode()).hexdigest()[:16]
 
 
 def _layer_stores(stores: MedallionStores):
@@ -196,7 +198,7 @@ def medallion_backfill(
 
     Each layer is one write covering all dates; dates with no rows are stored
     empty. Progress is read from the stores' load logs: if an earlier run
-    with the same arguments stopped part-way, this call redoes only the
+    with the same arguments and the same, unchanged extract stopped part-way, this call redoes only the
     layers it had not finished (a layer interrupted mid-write is rewritten whole, which also
     replaces any snapshot it had half-replaced). A finished run is rebuilt
     from scratch, so running the backfill twice gives the same stores.
@@ -207,7 +209,7 @@ def medallion_backfill(
     first = parse_date_argument(start)
     last = parse_date_argument(end)
     dates = month_starts(first, last)
-    run_key = _run_key(first, last, dpd, mob)
+    run_key = _run_key(extract, first, last, dpd, mob)
 
     run_id, done = (None, set())
     if resume:

@@ -2,7 +2,7 @@
 
 The delivered tables are expected as views under their own names
 (``lms_loan_daily``, ``lms_loan_updates``, ``label_definitions``,
-``run_requests``). The SQL re-derives every layer from the delivered text, so
+``run_requests``, ``loan_payments``). The SQL re-derives every layer from the delivered text, so
 a job that reads the stores back is compared with an independent statement
 of the same rules. Approximate, sampled, fitted and streaming jobs have no
 entry: their results are checked against exact versions and bounds instead.
@@ -517,8 +517,105 @@ FROM fresh f LEFT JOIN silver h ON h.Customer_ID = f.Customer_ID AND h.snapshot_
 LEFT JOIN labels l ON l.loan_id = f.loan_id GROUP BY 1, 2, 3"""
 )
 
+_AS_OF = """SELECT TIMESTAMPTZ '{moment} 00:00:00+00' AS as_of, loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label,
+       '30dpd_6mob' AS label_def, snapshot_date
+FROM ({silver}) WHERE mob = 6"""
+
+
+def _labels_at(moment: str) -> str:
+    known = f"(SELECT * FROM lms_loan_updates WHERE received_at <= TIMESTAMPTZ '{moment} 00:00:00+00')"
+    merged = f"WITH {_MERGED.replace('FROM lms_loan_updates', f'FROM {known}')} SELECT * FROM merged WHERE snapshot_date IN ({WINDOW_DATES_SQL})"
+    return _AS_OF.format(moment=moment, silver=silver_sql(f"({merged})"))
+
+
+LABELS_AS_KNOWN_ON_SQL = "\nUNION ALL\n".join(_labels_at(d) for d in ("2025-06-01", "2025-07-01", "2025-08-15", "2025-12-01"))
+
+LOAN_HISTORY_LOOKUP_SQL = (
+    _WITH_SILVER + "SELECT * FROM silver WHERE loan_id IN ('LN000000007', 'LN000000042', 'LN000000123', 'LN999999999')"
+)
+
+DEFAULT_SURVIVAL_CURVE_SQL = (
+    _WITH_SILVER
+    + """, aged AS (SELECT s.*, date_diff('month', min(loan_start_date) OVER (PARTITION BY loan_id), snapshot_date) AS age FROM silver s),
+watched AS (SELECT loan_id, min(age) AS entry, coalesce(min(age) FILTER (dpd >= 30), max(age)) AS leaves,
+                   count(*) FILTER (dpd >= 30) > 0 AS defaulted
+            FROM aged WHERE age IS NOT NULL GROUP BY 1),
+ages AS (SELECT DISTINCT age FROM aged),
+risk AS (SELECT age, count(*) AS at_risk, count(*) FILTER (defaulted AND leaves = age) AS defaults
+         FROM ages JOIN watched ON entry < age AND age <= leaves GROUP BY 1)
+SELECT a.age::INT AS age, a.at_risk, a.defaults, product(1 - b.defaults / b.at_risk) AS survival,
+       CASE WHEN bool_or(b.defaults = b.at_risk) THEN 0 ELSE product(1 - b.defaults / b.at_risk) *
+            sqrt(sum(b.defaults / nullif(b.at_risk::DOUBLE * (b.at_risk - b.defaults), 0))) END AS std_error
+FROM risk a JOIN risk b ON b.age <= a.age GROUP BY 1, 2, 3"""
+)
+
+PAYMENT_ALLOCATION_SQL = f"""WITH terms AS (
+  SELECT loan_id, max({_whole('tenure')})::HUGEINT AS n,
+         floor(max(TRY_CAST(loan_amt AS DECIMAL(24, 4))) * 100)::HUGEINT AS t
+  FROM lms_loan_daily GROUP BY 1),
+paid AS (
+  SELECT *, sum(amount_cents) OVER (PARTITION BY loan_id ORDER BY paid_on, payment_id)::HUGEINT AS after
+  FROM (SELECT DISTINCT * FROM loan_payments)),
+moved AS (
+  SELECT loan_id, payment_id, amount_cents, sign(amount_cents) AS way, n, t,
+         least(after, after - amount_cents) AS low, greatest(after, after - amount_cents) AS high
+  FROM paid LEFT JOIN terms USING (loan_id)),
+parts AS (
+  SELECT loan_id, payment_id, amount_cents, i AS installment,
+         way * greatest(least(high, t * i // n) - greatest(low, t * (i - 1) // n), 0) AS cents
+  FROM moved, unnest(generate_series(1, n::BIGINT)) AS s(i) WHERE n > 0 AND t > 0),
+settled AS (SELECT payment_id, sum(cents) AS cents FROM parts GROUP BY 1)
+SELECT loan_id, payment_id, installment::INT AS installment, cents::BIGINT AS cents FROM parts WHERE cents <> 0
+UNION ALL
+SELECT loan_id, payment_id, 0, (amount_cents - coalesce(cents, 0))::BIGINT
+FROM moved LEFT JOIN settled USING (payment_id) WHERE amount_cents <> coalesce(cents, 0)"""
+
+PORTFOLIO_DRIFT_SQL = (
+    _WITH_SILVER
+    + """, long AS (
+  SELECT snapshot_date, unnest(['loan_amt', 'tenure', 'mob', 'balance']) AS characteristic,
+         unnest([loan_amt::DOUBLE, tenure::DOUBLE, mob::DOUBLE, balance::DOUBLE]) AS v FROM silver),
+base AS (SELECT characteristic, v, count(*) OVER (PARTITION BY characteristic ORDER BY v) AS upto,
+                count(*) OVER (PARTITION BY characteristic) AS n FROM long WHERE snapshot_date = DATE '2023-01-01'),
+cuts AS (SELECT DISTINCT characteristic, min(v) AS cut FROM base, range(1, 10) r(k) WHERE 10 * upto >= k * n GROUP BY characteristic, k),
+edges AS (SELECT characteristic, cut AS upper, lag(cut, 1, '-infinity'::DOUBLE) OVER (PARTITION BY characteristic ORDER BY cut) AS lower FROM cuts
+          UNION ALL SELECT characteristic, 'infinity'::DOUBLE, max(cut) FROM cuts GROUP BY 1),
+shares AS (SELECT l.snapshot_date, characteristic, e.upper,
+                  coalesce(nullif(count(*) FILTER (v > lower AND v <= e.upper) / count(*), 0), 0.0001) AS share
+           FROM long l JOIN edges e USING (characteristic) GROUP BY 1, 2, 3)
+SELECT q.snapshot_date, q.characteristic, sum((q.share - p.share) * ln(q.share / p.share)) AS stability_index
+FROM shares q JOIN shares p USING (characteristic, upper) WHERE p.snapshot_date = DATE '2023-01-01' GROUP BY 1, 2"""
+)
+
+EXTRACT_SCHEMA_DRIFT_SQL = f"""WITH long AS (
+  UNPIVOT (SELECT snapshot_date::DATE AS snapshot_date, coalesce('=' || trim(COLUMNS(* EXCLUDE (snapshot_date))), '') FROM ({BRONZE_WINDOW_SQL}))
+  ON COLUMNS(* EXCLUDE (snapshot_date)) INTO NAME column_name VALUE v),
+kinds AS (
+  SELECT snapshot_date, column_name, CASE WHEN v = '' THEN NULL
+    WHEN regexp_full_match(v, '=-?(0|[1-9][0-9]*)') THEN 'integer'
+    WHEN regexp_full_match(v, '=-?(0|[1-9][0-9]*)[.][0-9]+') OR lower(v) = '=nan' THEN 'decimal'
+    WHEN regexp_full_match(v, '=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(v[2:] AS DATE) IS NOT NULL THEN 'date'
+    ELSE 'text' END AS kind FROM long),
+counts AS (
+  SELECT snapshot_date, column_name, count(*) FILTER (kind = 'integer') AS integers, count(*) FILTER (kind = 'decimal') AS decimals,
+         count(*) FILTER (kind = 'date') AS dates, count(*) FILTER (kind = 'text') AS texts FROM kinds GROUP BY 1, 2),
+typed AS (
+  SELECT *, CASE WHEN integers + decimals + dates + texts = 0 THEN 'empty' WHEN texts > 0 OR (dates > 0 AND integers + decimals > 0) THEN 'text'
+                 WHEN dates > 0 THEN 'date' WHEN decimals > 0 THEN 'decimal' ELSE 'integer' END AS type FROM counts),
+paired AS (SELECT *, lag(type) OVER (PARTITION BY column_name ORDER BY snapshot_date) AS before FROM typed)
+SELECT snapshot_date, column_name, type,
+       CASE WHEN before IS NULL THEN 'first' WHEN before = type THEN 'same' WHEN before = 'empty' THEN 'appeared'
+            WHEN type = 'empty' THEN 'vanished' ELSE 'retyped' END AS change, integers, decimals, dates, texts
+FROM paired"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
+    "labels_as_known_on": LABELS_AS_KNOWN_ON_SQL,
+    "loan_history_lookup": LOAN_HISTORY_LOOKUP_SQL,
+    "default_survival_curve": DEFAULT_SURVIVAL_CURVE_SQL,
+    "payment_allocation": PAYMENT_ALLOCATION_SQL,
+    "portfolio_drift": PORTFOLIO_DRIFT_SQL,
+    "extract_schema_drift": EXTRACT_SCHEMA_DRIFT_SQL,
     "arrears_spells": ARREARS_SPELLS_SQL,
     "balance_roll_forward": BALANCE_ROLL_FORWARD_SQL,
     "borrower_history_at_origination": BORROWER_HISTORY_AT_ORIGINATION_SQL,

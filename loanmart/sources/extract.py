@@ -6,7 +6,10 @@ wrote it; nothing is typed here, so every value can still be audited in bronze.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The extract's eleven columns, in the order the source system delivers them.
@@ -48,6 +51,19 @@ def changed_at(spark: SparkSession, path: str) -> int:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).getModificationTime()
 
 
+def content_key(rows: DataFrame) -> str | None:
+    """Names what a DataFrame over files gives now: its steps, its files and when they last changed.
+
+    None if it reads no files, since its content can't be told apart then.
+    """
+    files = [unquote(path) for path in rows.inputFiles()]
+    if not files:
+        return None
+    listed = rows.sparkSession.read.format("binaryFile").load(files)
+    stamp = listed.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+    return f"{stamp}|{rows._jdf.queryExecution().analyzed().canonicalized().toString()}"
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The monthly extract as delivered text (a Parquet table of string columns).
 

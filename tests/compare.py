@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["lms_loan_daily", "lms_loan_updates", "label_definitions", "run_requests"]
+TABLES = ["lms_loan_daily", "lms_loan_updates", "label_definitions", "run_requests", "loan_payments"]
 
 
 def data_dir(scale: str) -> str:
