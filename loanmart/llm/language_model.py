@@ -307,7 +307,9 @@ def score_texts(docs: DataFrame, is_training: Column, filter_mb: float = FILTER_
     scale = total + SMOOTHING * (distinct + 1)
     frequent = words.where(F.col("count") >= max(2.0, FREQUENT_SHARE * total))
     common = context.broadcast({bytes(r["word"]): r["count"] for r in frequent.toLocalIterator()})
-    filled, n_words = _fill_segments(_word_levels(words.where(F.col("count") < FREQUENT_SHARE * total)))
+    # Written first: two Python steps in one stage would start a second worker per task, and every worker loads the filters later.
+    levels = materialise(_word_levels(words.where(F.col("count") < FREQUENT_SHARE * total)), "word-levels")
+    filled, n_words = _fill_segments(levels)
     word_segments = context.broadcast(_collect_segments(filled, 0, n_words))
     per_group = max(1, int(filter_mb * 2**20) // SEGMENT_BYTES)
     levels = materialise(_pair_levels(train, max(LEAST_PARTS, 1 << (total // PAIRS_PER_PART).bit_length())), "pair-levels")
