@@ -30,6 +30,23 @@ def test_lost_date_becomes_empty_in_all_layers(spark, tmp_path):
     assert kept == {k: n for k, n in counts[1].items() if k[1] != lost}
 
 
+@pytest.mark.parametrize("stopped", ["bronze", "silver"])
+def test_a_stopped_run_is_not_resumed_with_another_extract(spark, tmp_path, stopped):
+    rows = read_extract(spark, f"{data_dir('sf0.001')}/lms_loan_daily.parquet").where("snapshot_date like '2023-0%'")
+    path, window = str(tmp_path / "extract"), ("2023-07-01", "2023-08-01")
+    rows.write.parquet(path)
+    stores = [MedallionStores(spark, str(tmp_path / name)) for name in ("resumed", "fresh")]
+    medallion_backfill(spark, read_extract(spark, path), stores[0], *window, stop_after=stopped)
+    assert medallion_backfill(spark, read_extract(spark, path), stores[0], *window, stop_after=stopped).resumed_steps
+    rows.where("snapshot_date <> '2023-07-01'").write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
+    for store in stores:
+        assert not medallion_backfill(spark, read_extract(spark, path), store, *window).resumed_steps
+    for read in (lambda s: s.bronze.read(), lambda s: s.silver.read(), lambda s: s.gold_for(30, 6)):
+        resumed, fresh = (sorted(map(str, read(s).collect())) for s in stores)
+        assert resumed == fresh
+
+
 def test_definitions_that_agree_fill_their_store_once(spark, tmp_path):
     stores = jobs.standard_stores(spark, data_dir("sf0.001"))
     twins = spark.createDataFrame([(1, 30, 6), (2, 30, 6)], "label_def_id long, dpd int, mob int")

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from loanmart.functions.parse import amount, whole_number
 from loanmart.operators.gold import label_rows
+from loanmart.operators.quality import quarantine_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
 from loanmart.sources.extract import SOURCE_COLUMNS
 
@@ -99,3 +101,18 @@ def test_label_threshold_is_monotone(spark):
     high = {r.loan_id: r.label for r in label_rows(silver, 90, 6).collect()}
     assert all(high[k] <= low[k] for k in low)
     assert label_rows(silver, 30, 6).select(F.first("label_def")).first()[0] == "30dpd_6mob"
+
+
+def test_only_numeric_text_becomes_a_number(spark):
+    texts = ["10d", "10f", "0x1p3", "Infinity", "1,000", "", "10", " 10.7 ", "-1e1", "+.5", "NaN", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.orderBy("i").select(whole_number(F.col("t")), amount(F.col("t"))).collect()
+    assert [r[0] for r in found] == [None] * 6 + [10, 10, -10, 0, None, None]
+    assert [str(r[1]) for r in found] == ["None"] * 6 + ["10.0", "10.699999809265137", "-10.0", "0.5", "nan", "None"]
+
+
+def test_text_that_is_no_number_is_quarantined(spark):
+    good = {c: "1" for c in SOURCE_COLUMNS} | {"loan_start_date": "2023-01-01", "snapshot_date": "2023-02-01"}
+    rows = [good, good | {"tenure": "10d"}, good | {"loan_amt": "Infinity", "installment_num": "0x1p3"}]
+    source = spark.createDataFrame([[r[c] for c in SOURCE_COLUMNS] for r in rows], ", ".join(f"{c} string" for c in SOURCE_COLUMNS))
+    assert quarantine_rows(source).count() == 2
