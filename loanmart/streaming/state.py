@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanmart.functions.labels import default_flag, label_definition_name
 from loanmart.functions.parse import iso_date
-from loanmart.operators.gold import GOLD_COLUMNS, label_rows
+from loanmart.operators.gold import GOLD_COLUMNS
 from loanmart.operators.silver import SILVER_COLUMNS, SILVER_DDL, to_silver
 from loanmart.operators.updates import latest_versions
 
 VERSION_COLUMNS = ["received_at", "update_id"]
 VERSION_DDL = f"{SILVER_DDL}, received_at timestamp, update_id long"
+LABEL_DDL = "loan_id string, Customer_ID string, label int, snapshot_date date, received_at timestamp, update_id long"
 
 
 def _start(query_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -28,12 +30,11 @@ class SilverUpsert:
     costs its own rows only and never replaces what is stored. Readers take per key the
     version with the greatest (received_at, update_id): an older message never wins over a
     newer one in whatever order they arrive, and a batch written twice after a crash
-    changes nothing. Labels are derived from the versions that won, so a version that
-    leaves the labelling mob drops its label.
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, versions_dir: str, dpd: int = 30, mob: int = 6):
-        self.spark, self.versions_dir, self.dpd, self.mob = spark, versions_dir, dpd, mob
+    def __init__(self, spark: SparkSession, versions_dir: str):
+        self.spark, self.versions_dir = spark, versions_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         typed = to_silver(latest_versions(batch)).select(*SILVER_COLUMNS, *VERSION_COLUMNS)
@@ -52,13 +53,53 @@ class SilverUpsert:
     def compact_to(self, versions_dir: str) -> "SilverUpsert":
         """The same table with superseded versions left out, in a new folder; run it between two runs of the stream."""
         self.latest().write.partitionBy("snapshot_date").parquet(versions_dir)
-        return SilverUpsert(self.spark, versions_dir, self.dpd, self.mob)
+        return SilverUpsert(self.spark, versions_dir)
 
     def read_silver(self) -> DataFrame:
         return self.latest().select(*SILVER_COLUMNS)
 
-    def read_labels(self) -> DataFrame:
-        return label_rows(self.read_silver(), self.dpd, self.mob).select(*GOLD_COLUMNS)
+
+class LabelRefresh:
+    """A store of default labels that follows the feed, one label per (loan, snapshot date).
+
+    Each micro-batch writes the labels that its own latest versions give, and for a version
+    off the labelling month on book an entry without a label, which removes an earlier one.
+    Neither silver nor the stored labels are read for that. Readers take per key the entry
+    with the greatest (received_at, update_id), so the order of messages and batches written
+    twice after a crash change nothing. ``compact_to`` leaves superseded entries out.
+    """
+
+    def __init__(self, spark: SparkSession, labels_dir: str, dpd: int = 30, mob: int = 6):
+        self.spark, self.labels_dir, self.dpd, self.mob = spark, labels_dir, dpd, mob
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        labelled = F.col("mob") == self.mob
+        to_silver(latest_versions(batch)).select(
+            "loan_id",
+            F.when(labelled, F.col("Customer_ID")).alias("Customer_ID"),
+            F.when(labelled, default_flag(F.col("dpd"), F.lit(self.dpd))).alias("label"),
+            "snapshot_date",
+            *VERSION_COLUMNS,
+        ).write.mode("append").partitionBy("snapshot_date").parquet(self.labels_dir)
+
+    def start(self, stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+        return _start(stream.writeStream.foreachBatch(self), checkpoint_dir, available_now)
+
+    def latest(self) -> DataFrame:
+        """The entry that won for each key, those without a label too."""
+        stored = self.spark.read.schema(LABEL_DDL).parquet(self.labels_dir)
+        best = stored.groupBy("loan_id", "snapshot_date").agg(F.max(F.struct(*VERSION_COLUMNS, "Customer_ID", "label")).alias("v"))
+        return best.select("loan_id", "snapshot_date", "v.*")
+
+    def compact_to(self, labels_dir: str) -> "LabelRefresh":
+        """The same labels without superseded entries, in a new folder; run it between two runs of the stream."""
+        self.latest().write.partitionBy("snapshot_date").parquet(labels_dir)
+        return LabelRefresh(self.spark, labels_dir, self.dpd, self.mob)
+
+    def read(self) -> DataFrame:
+        """The labels as they stand, with the gold store's columns."""
+        name = F.lit(label_definition_name(self.dpd, self.mob)).alias("label_def")
+        return self.latest().where("label IS NOT NULL").select("*", name).select(*GOLD_COLUMNS)
 
 
 class DpdAlerts:

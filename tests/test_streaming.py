@@ -12,7 +12,9 @@ from loanmart.streaming import (
     BronzeLanding,
     DistinctCounts,
     DpdAlerts,
+    LabelRefresh,
     LateRouting,
+    OverdueSnapshots,
     RollRates,
     SilverUpsert,
     hourly_keyed,
@@ -81,14 +83,56 @@ def test_upsert_keeps_latest_version_whatever_the_order(spark):
     # Message 3 (received 1 Sep) beats 5 (received 2 Jul) although 5 arrived later.
     assert rows["L1"].overdue_amt == 100.0 and rows["L1"].dpd == 30
     assert rows["L2"].mob == 7
-    labels = {r.loan_id: r.label for r in upsert.read_labels().collect()}
-    assert labels == {"L1": 1}  # L2 moved off mob 6 and lost its label
     before = sorted(map(str, upsert.latest().collect()))
     upsert(spark.createDataFrame(BATCHES[1], UPDATE_SCHEMA), 1)  # a batch written again after a crash
     assert sorted(map(str, upsert.latest().collect())) == before
     assert sorted(map(str, upsert.compact_to(workspace(spark, "t-sc")).latest().collect())) == before
 
 
+def test_labels_follow_the_latest_version(spark):
+    landing = _land(spark, BATCHES)
+    labels = LabelRefresh(spark, workspace(spark, "t-lr"))
+    labels.start(message_stream(spark, landing), workspace(spark, "t-ck")).awaitTermination()
+    expected = [("L1", "CUS_0x1", 1, "30dpd_6mob", dt.date(2023, 7, 1))]  # L2 moved off mob 6 and lost its label
+    assert list(map(tuple, labels.read().collect())) == expected
+    labels(spark.createDataFrame(BATCHES[0], UPDATE_SCHEMA), 0)  # a batch written again after a crash
+    assert list(map(tuple, labels.read().collect())) == expected
+    compact = labels.compact_to(workspace(spark, "t-lc"))
+    compact(spark.createDataFrame([_msg(2, T(2023, 7, 3), "L2", "2023-07-01")], UPDATE_SCHEMA), 9)  # older than the removal
+    assert list(map(tuple, compact.read().collect())) == expected
+
+
+def test_overdue_alerts_are_raised_once(spark):
+    due, late = "2023-07-01", T(2023, 8, 6)
+    batches = [
+        [_msg(1, T(2023, 7, 2), "on time", due), _msg(2, T(2023, 8, 5), "last moment", due), _msg(3, T(2023, 7, 2), "other", due)],
+        [_msg(4, late, "late", due), _msg(5, T(2023, 7, 2), "missing", "2023-06-01")],
+        [_msg(6, T(2023, 7, 3), "read late", due), _msg(4, late, "late", due), _msg(7, T(2023, 9, 1), "late", due)],
+    ]
+    names = ["on time", "last moment", "late", "missing", "read late", "missing"]
+    watched = spark.createDataFrame([(n,) for n in names], "loan_id string")
+    overdue, checkpoint = OverdueSnapshots(watched, dt.date(2023, 7, 1), workspace(spark, "t-od")), workspace(spark, "t-ck")
+    stream = message_stream(spark, _land(spark, batches))
+    overdue.check(T(2023, 8, 5, tzinfo=dt.timezone.utc))  # nothing is overdue yet
+    assert overdue.read().isEmpty()
+    first = stream.writeStream.foreachBatch(_FailAfter(overdue, 1)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with pytest.raises(StreamingQueryException):
+        first.awaitTermination()
+    assert {r.loan_id for r in overdue.read().collect()} == {"late", "missing", "read late"}
+    overdue.start(stream, checkpoint).awaitTermination()
+    overdue.check(T(2024, 1, 1, tzinfo=dt.timezone.utc))
+    deadline = T(2023, 8, 5)
+    got = sorted(map(tuple, overdue.read().collect()))
+    assert got == [("late", dt.date(2023, 7, 1), deadline, late), ("missing", dt.date(2023, 7, 1), deadline, None)]
+    assert spark.read.parquet(overdue.alerts_dir).count() == 3
+
+
+def test_overdue_alerts_of_a_quiet_feed(spark):
+    overdue = OverdueSnapshots(spark.createDataFrame([("L1",)], "loan_id string"), dt.date(2023, 7, 1), workspace(spark, "t-od"))
+    overdue.check(T(2023, 8, 5, 0, 0, 1, tzinfo=dt.timezone.utc))
+    assert [r.loan_id for r in overdue.read().collect()] == ["L1"]
+
+
 def test_alert_is_the_earliest_qualifying_message(spark):
     landing = _land(spark, BATCHES)
     alerts = DpdAlerts(workspace(spark, "t-al"))
@@ -122,11 +166,18 @@ def test_roll_rates_follow_restatements(spark):
     day = dt.date
     rows = [(loan, day(2023, m, 1), dpd) for loan, states in {"L1": (0, 0, 40), "L2": (0, 0, 0), "L9": (0, 5, 5)}.items() for m, dpd in zip((6, 7, 8), states)]
     silver = spark.createDataFrame(rows, "loan_id string, snapshot_date date, dpd int")
-    rates, folder = RollRates(silver, workspace(spark, "t-rr")), _land(spark, BATCHES)
+    rates, stream = RollRates(silver, workspace(spark, "t-rr")), message_stream(spark, _land(spark, BATCHES))
     checkpoint = workspace(spark, "t-ck")
-    rates.start(message_stream(spark, folder), checkpoint).awaitTermination()
-    rates.start(message_stream(spark, folder), checkpoint).awaitTermination()  # a restart counts nothing twice
-    rates(spark.createDataFrame(BATCHES[3], UPDATE_SCHEMA), 3)  # nor does a batch run again
+    first = (
+        rates.changes(stream).writeStream.outputMode("update").foreachBatch(_FailAfter(rates, 1))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    with pytest.raises(StreamingQueryException):
+        first.awaitTermination()
+    rest = rates.start(stream, checkpoint)  # batch 1 runs again and counts nothing twice
+    rest.awaitTermination()
+    # The starting state was read by batch 0 alone.
+    assert [min(s.numInputRows for s in p.sources) for p in rest.recentProgress] == [0] * len(rest.recentProgress)
     # L1 on 1 July was restated to one missed installment, 30 days; L2 stays current.
     after = [(loan, d, 30 if (loan, d.month) == ("L1", 7) else dpd) for loan, d, dpd in rows]
     expected = roll_rate_matrix(spark.createDataFrame(after, silver.schema))
