@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.calendar import month_starts
 from loanmart.operators import (
-    borrowers, curves, drift, histories, label_history, modelling, paths, payments, portfolio, quality, requests, survival, updates,
+    borrowers, connections, curves, drift, histories, label_history, modelling, paths, payments, portfolio, quality, requests, survival, updates,
 )
 from loanmart.operators.gold import GOLD_COLUMNS, label_rows
 from loanmart.operators.silver import SILVER_COLUMNS, to_silver
-from loanmart.plans import medallion
+from loanmart.plans import erasure, medallion
 from loanmart.plans.medallion import MedallionStores
 from loanmart.session import workspace
 from loanmart.sources.extract import (
@@ -639,6 +639,21 @@ def loan_behaviour_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return modelling.loan_behaviour_clusters(standard_silver(spark, sf_dir))
 
 
+def connected_borrower_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans and balance, on the window's last month start, of borrowers connected through shared loans."""
+    return connections.connected_borrower_exposure(standard_silver(spark, sf_dir), STANDARD_DATES[-1])
+
+
+def retired_borrower_erasure(spark: SparkSession, sf_dir: str, since: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
+    """Build the standard stores, erase the borrowers not seen since a date, and count rows per Customer_ID left."""
+    stores = MedallionStores(spark, workspace(spark, "erasure"))
+    medallion.medallion_backfill(
+        spark, extract(spark, sf_dir), stores, WINDOW_START, WINDOW_END, STANDARD_DPD, STANDARD_MOB
+    )
+    erasure.erase_retired_borrowers(stores, since, workspace(spark, "erasure-progress"))
+    return erasure.rows_per_customer(stores)
+
+
 def run_request_execution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry out every valid run request, in order, against one set of shared stores."""
     from loanmart.plans.requests import execute_requests

@@ -608,6 +608,26 @@ SELECT snapshot_date, column_name, type,
             WHEN type = 'empty' THEN 'vanished' ELSE 'retyped' END AS change, integers, decimals, dates, texts
 FROM paired"""
 
+_NAMED_PARTS = """parts AS (
+  SELECT Customer_ID, pos, piece[pos] AS part, lower(regexp_replace(piece[pos], '^\\s+|\\s+$', '', 'g')) AS name
+  FROM (SELECT Customer_ID, piece, unnest(range(1, len(piece) + 1)) AS pos
+        FROM (SELECT DISTINCT Customer_ID, string_split(Customer_ID, ';') AS piece FROM silver WHERE Customer_ID IS NOT NULL)))"""
+
+RETIRED_BORROWER_ERASURE_SQL = (
+    _WITH_SILVER
+    + f""", {_NAMED_PARTS},
+retired AS (SELECT name FROM parts JOIN silver USING (Customer_ID) WHERE name <> '' GROUP BY 1 HAVING max(snapshot_date) < DATE '2023-12-01'),
+shortened AS (
+  SELECT Customer_ID, CASE WHEN bool_or(r.name IS NULL AND p.name <> '')
+                           THEN string_agg(part, ';' ORDER BY pos) FILTER (r.name IS NULL) END AS kept
+  FROM parts p LEFT JOIN retired r USING (name) GROUP BY 1 HAVING bool_or(r.name IS NOT NULL)),
+stored AS (
+  SELECT unnest(CASE WHEN mob = 6 THEN ['bronze', 'silver', 'gold'] ELSE ['bronze', 'silver'] END) AS layer, snapshot_date, Customer_ID
+  FROM silver)
+SELECT layer, snapshot_date, CASE WHEN h.Customer_ID IS NULL THEN s.Customer_ID ELSE h.kept END AS Customer_ID, count(*)::BIGINT AS rows
+FROM stored s LEFT JOIN shortened h ON s.Customer_ID = h.Customer_ID GROUP BY 1, 2, 3"""
+)
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "labels_as_known_on": LABELS_AS_KNOWN_ON_SQL,
@@ -666,4 +686,5 @@ ORACLE_SQL = {
     "concurrent_loans_per_customer": CONCURRENT_LOANS_PER_CUSTOMER_SQL,
     "first_missed_month_cohorts": FIRST_MISSED_MONTH_COHORTS_SQL,
     "customer_id_variants": CUSTOMER_ID_VARIANTS_SQL,
+    "retired_borrower_erasure": RETIRED_BORROWER_ERASURE_SQL,
 }
