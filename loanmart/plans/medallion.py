@@ -144,9 +144,8 @@ class BackfillResult:
 
 
 def _run_key(extract: DataFrame, start: dt.date, end: dt.date, dpd: int, mob: int) -> str:
-    """Names a run by its arguments and its extract; an extract without files is never the same again."""
-    content = content_key(extract) or uuid.uuid4().hex
-    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}|{content}".encode()).hexdigest()[:16]
+    """Names a run by its arguments and what its extract holds."""
+    return hashlib.sha1(f"{start}|{end}|{dpd}|{mob}|{content_key(extract)}".encode()).hexdigest()[:16]
 
 
 def _layer_stores(stores: MedallionStores):

@@ -51,14 +51,15 @@ def changed_at(spark: SparkSession, path: str) -> int:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).getModificationTime()
 
 
-def content_key(rows: DataFrame) -> str | None:
-    """Names what a DataFrame over files gives now: its steps, its files and when they last changed.
+def content_key(rows: DataFrame) -> str:
+    """Names what a DataFrame gives now: its steps, its files and when they last changed.
 
-    None if it reads no files, since its content can't be told apart then.
+    One that reads no files is named by a hash over its rows, which takes a pass over them.
     """
     files = [unquote(path) for path in rows.inputFiles()]
     if not files:
-        return None
+        total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        return "|".join(map(str, [*rows.columns, *rows.agg(F.count(F.lit(1)), total).first()]))
     listed = rows.sparkSession.read.format("binaryFile").load(files)
     stamp = listed.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
     return f"{stamp}|{rows._jdf.queryExecution().analyzed().canonicalized().toString()}"

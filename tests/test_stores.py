@@ -119,3 +119,11 @@ def test_many_snapshots_are_counted_from_the_store(spark):
     )
     counts = store.replace(df, [D(2023, 1, 1), D(2023, 2, 1), D(2023, 3, 1)])
     assert [n for _, n in counts] == [2, 1, 0]
+
+
+def test_changed_rows_in_memory_are_not_resumed(spark):
+    stores = MedallionStores(spark, workspace(spark, "t-memory"))
+    old, new = _extract(spark, [_row("L1", "2023-02-01")]), _extract(spark, [_row("L2", "2023-02-01")])
+    medallion.medallion_backfill(spark, old, stores, "2023-01-01", "2023-02-01", stop_after="bronze")
+    assert medallion.medallion_backfill(spark, new, stores, "2023-01-01", "2023-02-01").resumed_steps == []
+    assert [r.loan_id for r in stores.bronze.read().collect()] == ["L2"]
