@@ -57,6 +57,15 @@ class _FailAfter:
             raise RuntimeError("stopped for the test")
 
 
+@pytest.mark.parametrize("sink", [lambda path: BronzeLanding(path), lambda path: LateRouting(path, f"{path}-late")])
+def test_a_batch_adds_few_files_to_a_date(spark, sink):
+    stream = message_stream(spark, _land(spark, [[_msg(i, T(2023, 7, 2), f"L{i}", "2023-07-01") for i in range(400)]]))
+    bronze = workspace(spark, "t-few")
+    sink(bronze).start(stream, workspace(spark, "t-ck")).awaitTermination()
+    assert read_landed(spark, bronze).count() == 400
+    assert len(spark.read.parquet(bronze).inputFiles()) <= 4
+
+
 def test_landing_is_exactly_once_across_a_restart(spark):
     landing = _land(spark, BATCHES)
     bronze, checkpoint = workspace(spark, "t-sb"), workspace(spark, "t-ck")
