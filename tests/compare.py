@@ -72,3 +72,15 @@ def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False):
     for g, e in zip(got, exp):
         assert len(g) == len(e)
         assert all(_close(a, b) for a, b in zip(g, e)), f"{g} != {e}"
+
+
+def count_reads(df):
+    """``df`` and an accumulator of how many of its rows have been read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def follow(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(follow, df.schema), read

@@ -11,7 +11,7 @@ from loanmart.operators import modelling
 from loanmart.operators.curves import vintage_default_projection
 from loanmart.plans import jobs
 
-from compare import data_dir
+from compare import count_reads, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,15 @@ def test_clusters_cover_every_loan_once(spark, folder):
     assert groups["steady payer"].dpd == min(g.dpd for g in groups.values())
 
 
+def test_clusters_compute_the_features_once(spark):
+    rows = [(f"L{i}", dt.date(2023, m, 1), m, 30 * max(0, (i % 5) * m - 9)) for i in range(40) for m in range(1, 7)]
+    silver, read = count_reads(spark.createDataFrame(rows, "loan_id string, snapshot_date date, mob int, dpd int"))
+    modelling.behaviour_features(silver).collect()
+    once = read.value
+    assert modelling.loan_behaviour_clusters(silver).count() == 40
+    assert read.value == 2 * once
+
+
 def test_every_active_loan_has_a_score(spark, folder):
     scores = jobs.default_score_current_loans(spark, folder)
     active = jobs.standard_silver(spark, folder).where(F.col("snapshot_date") == F.lit(jobs.STANDARD_DATES[-1]))
