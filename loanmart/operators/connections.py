@@ -42,15 +42,29 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links = _hand_over(up).distinct()
 
 
+def _borrowers_by_loan(silver: DataFrame) -> DataFrame:
+    """(loan_id, borrowers) with the sorted names of each loan that names somebody on any date.
+
+    Written to the shared folder: links, group sizes and balances all start from it, and the
+    history of every month is gathered by loan only once.
+    """
+    spark, folder = silver.sparkSession, workspace(silver.sparkSession, "loan-borrowers")
+    named = silver.select("loan_id", F.explode(borrower_names(F.col("Customer_ID"))).alias("borrower"))
+    # By loan alone, so that both steps share one shuffle.
+    once = named.repartition("loan_id").distinct()
+    once.groupBy("loan_id").agg(F.sort_array(F.collect_list("borrower")).alias("borrowers")).write.parquet(folder)
+    return spark.read.schema("loan_id string, borrowers array<string>").parquet(folder)
+
+
 def connected_borrower_exposure(silver: DataFrame, date: dt.date) -> DataFrame:
     """Loans and balance on ``date`` of every group of borrowers connected through loans on any date.
 
     A loan's greatest balance on the date counts where it is repeated. Loans that name nobody
     on any date are left out, and so are groups without a loan on ``date``.
     """
-    named = silver.select("loan_id", F.explode(borrower_names(F.col("Customer_ID"))).alias("borrower")).distinct()
-    first = named.groupBy("loan_id").agg(F.min("borrower").alias("first"))
-    links = named.join(first, "loan_id").where("borrower <> first").select(F.col("borrower").alias("a"), F.col("first").alias("b"))
+    loans = _borrowers_by_loan(silver)
+    first = loans.select("loan_id", F.col("borrowers")[0].alias("first"))
+    links = loans.where(F.size("borrowers") > 1).select(F.explode("borrowers").alias("a"), F.col("borrowers")[0].alias("b"))
     groups = connected_groups(links)
 
     def grouped(rows: DataFrame, name: str) -> DataFrame:
@@ -58,7 +72,8 @@ def connected_borrower_exposure(silver: DataFrame, date: dt.date) -> DataFrame:
         found = rows.join(groups.withColumnRenamed("member", name), name, "left")
         return found.withColumn("group_id", F.coalesce("group_id", name))
 
-    members = grouped(named.select("borrower").distinct(), "borrower").groupBy("group_id").agg(F.count(F.lit(1)).alias("borrowers"))
+    named = loans.select(F.explode("borrowers").alias("borrower")).distinct()
+    members = grouped(named, "borrower").groupBy("group_id").agg(F.count(F.lit(1)).alias("borrowers"))
     owed = silver.where(F.col("snapshot_date") == F.lit(date)).groupBy("loan_id").agg(F.max("balance").cast("double").alias("balance"))
     exposure = grouped(owed.join(first, "loan_id"), "first").groupBy("group_id").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("balance").alias("balance")

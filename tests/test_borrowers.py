@@ -14,7 +14,7 @@ from loanmart.session import workspace
 from loanmart.sources.extract import SOURCE_SCHEMA
 from loanmart.sources.stores import SnapshotStore
 
-from compare import data_dir
+from compare import count_reads, data_dir
 
 SILVER = "loan_id string, Customer_ID string, balance float, snapshot_date date"
 
@@ -78,6 +78,14 @@ def test_exposure_of_connected_borrowers(spark):
     assert got == {"a": (3, 2, 19.0), "d": (1, 2, 3.0)}
 
 
+def test_exposure_reads_the_history_once_for_names_and_once_for_balances(spark):
+    last = dt.date(2024, 12, 1)
+    rows = [(f"L{i}", f"B{i % 40};B{i % 7}", 1.0, last) for i in range(100)]
+    silver, read = count_reads(spark.createDataFrame(rows, SILVER))
+    assert sum(r.loans for r in connected_borrower_exposure(silver, last).collect()) == 100
+    assert read.value == 200
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_exposure_of_the_standard_stores(spark, scale):
     silver = jobs.standard_silver(spark, data_dir(scale)).select("loan_id", "Customer_ID", "balance", "snapshot_date")
