@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 PASSAGE_WORDS = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -12,10 +11,10 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repeated_words(words: list[str]) -> int:
-    """Words inside passages of five words that occur twice or more in the text, the first included."""
+def in_repeated_passages(words: list[str]) -> np.ndarray:
+    """For each word whether it is inside a passage of five words that occurs twice or more, the first included."""
     if len(words) <= PASSAGE_WORDS:
-        return 0
+        return np.zeros(len(words), bool)
     numbers: dict[str, int] = {}
     ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.uint64, len(words))
     n = len(ids) - PASSAGE_WORDS + 1
@@ -27,19 +26,26 @@ def repeated_words(words: list[str]) -> int:
     same = mixed[order[1:]] == mixed[order[:-1]]
     again = np.zeros(n + 1, np.int64)
     again[order[1:][same]] = again[order[:-1][same]] = 1
-    covered = np.convolve(again[:n], np.ones(PASSAGE_WORDS, np.int64))
-    return int((covered > 0).sum())
+    return np.convolve(again[:n], np.ones(PASSAGE_WORDS, np.int64)) > 0
 
 
-def measure(text: str) -> tuple[int, int, int, int, int]:
-    """The MEASURES of a text. Words are runs without ASCII white space; word_chars counts code points."""
+def measure_lines(text: str) -> list[tuple[str, tuple[int, int, int, int, int]]]:
+    """Each line that has a word, with what it adds to the MEASURES of the text."""
     words = [w.decode() for w in text.encode().split()]
+    repeated = in_repeated_passages(words)
+    repeated = repeated if repeated.any() else None
+    symbols = [s for s in SYMBOLS if s in text]
     seen: set[str] = set()
-    repeats = 0
+    found, at = [], 0
     for line in text.split("\n"):
-        if line in seen:
-            repeats += 1
-        elif line.strip(SPACES):
+        if n := len(line.encode().split()):
+            again = 0 if repeated is None else int(np.count_nonzero(repeated[at : at + n]))
+            found.append((line, (n, sum(map(len, words[at : at + n])), sum(map(line.count, symbols)), int(line in seen), again)))
             seen.add(line)
-    chars = len(text) - sum(map(text.count, SPACES))
-    return len(words), chars, sum(map(text.count, SYMBOLS)), repeats, repeated_words(words)
+            at += n
+    return found
+
+
+def measure(text: str) -> tuple[int, int, int, int, int]:
+    """The MEASURES of a text. Words are runs without ASCII white space; word_chars counts code points."""
+    return tuple(map(sum, zip(*(adds for _, adds in measure_lines(text))))) or (0,) * len(MEASURES)
