@@ -126,23 +126,27 @@ def borrower_history_at_origination(silver: DataFrame, gold: DataFrame, threshol
     )
 
 
-def dpd_from_payments(silver: DataFrame, payments: DataFrame) -> DataFrame:
+LINES_PER_TASK = 500_000
+
+
+def dpd_from_payments(silver: DataFrame, payments: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Days past due by what each loan has really paid, beside silver's value: paid_dpd and dpd.
 
     ``silver`` carries the loan amount's delivered text as ``loan_amt_text``. A loan owes
     equal monthly installments from its start date on, and payments settle the oldest
     first. Payments and snapshots are put in one line per loan, whose running sum is
-    what had been paid by each snapshot.
+    what had been paid by each snapshot. The loans are dealt over so many tasks that each
+    sorts about ``lines_per_task`` payments and snapshots, however large the tables are.
     """
-    paid = (
-        payments.where("paid_on is not null").dropDuplicates(["payment_id"]).groupBy("loan_id", F.col("paid_on").alias("day"))
-        .agg(F.sum("amount_cents").alias("cents"))
+    tasks = -(-(silver.count() + payments.count()) // lines_per_task) or 1
+    paid = payments.where("paid_on is not null").repartition(tasks, "payment_id").dropDuplicates(["payment_id"]).select(
+        "loan_id", F.col("paid_on").alias("day"), F.col("amount_cents").alias("cents")
     )
     snapshots = silver.select(
         "loan_id", F.col("snapshot_date").alias("day"),
         F.struct("dpd", "loan_start_date", "tenure", F.col("loan_amt_text").try_cast("decimal(24,8)").alias("amount")).alias("row"),
     )
-    line = snapshots.unionByName(paid, allowMissingColumns=True)
+    line = snapshots.unionByName(paid, allowMissingColumns=True).repartition(tasks, "loan_id")
     so_far = Window.partitionBy("loan_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = line.withColumn("cents", F.coalesce(F.sum("cents").over(so_far), F.lit(0))).where("row is not null").select(
         "loan_id", F.col("day").alias("snapshot_date"), "row.*", F.greatest("cents", F.lit(0)).alias("cents")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from loanmart.operators.histories import dpd_from_payments
 
 
@@ -23,3 +25,14 @@ def test_dpd_from_payments(spark):
         ("a", day(2023, 3, 1), 7, 0), ("a", day(2023, 3, 1), 7, 0), ("a", day(2023, 4, 1), 7, 32), ("b", day(2023, 3, 1), 7, 29), ("c", day(2023, 1, 1), 7, 0),
     ]
     assert [r.paid_dpd for r in dpd_from_payments(silver, payments).where("loan_id >= 'd'").collect()] == [None, None]
+
+
+def test_a_task_sorts_a_bounded_number_of_loans(spark):
+    day = dt.date(2024, 1, 1)
+    silver = spark.createDataFrame(
+        [(f"L{i}", day, 0, day, 10, "100.00") for i in range(2000)],
+        "loan_id string, snapshot_date date, dpd int, loan_start_date date, tenure int, loan_amt_text string",
+    )
+    payments = spark.createDataFrame([(f"P{i}", f"L{i}", day, 1000) for i in range(2000)], "payment_id string, loan_id string, paid_on date, amount_cents long")
+    tasks = dpd_from_payments(silver, payments, lines_per_task=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 2000 and max(t["count"] for t in tasks) < 150
