@@ -47,15 +47,23 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _copy_without(store: SnapshotStore, retired: DataFrame, folder: str) -> DataFrame:
-    """Copy the snapshots that name retired borrowers, without the names; return the copied snapshots' keys."""
+def without_names(store: SnapshotStore, retired: DataFrame) -> DataFrame:
+    """All rows of the snapshots that name retired borrowers, without the names."""
     rows = store.read()
     ids = shortened_ids(rows, retired)
     touched = rows.join(ids, "Customer_ID", "left_semi").select(*store.partition_cols).distinct()
-    cleaned = rows.join(touched, store.partition_cols, "left_semi").join(ids.withColumn("changed", F.lit(True)), "Customer_ID", "left")
+    # One row per snapshot at most, so the rows needn't be moved to meet them.
+    cleaned = rows.join(F.broadcast(touched), store.partition_cols, "left_semi").join(
+        ids.withColumn("changed", F.lit(True)), "Customer_ID", "left"
+    )
     new_id = F.when(F.col("changed"), F.col("kept")).otherwise(F.col("Customer_ID"))
+    return cleaned.withColumn("Customer_ID", new_id).select(*rows.columns)
+
+
+def _copy_without(store: SnapshotStore, retired: DataFrame, folder: str) -> DataFrame:
+    """Copy the snapshots that name retired borrowers, without the names; return the copied snapshots' keys."""
     copy = f"{folder}/rows-{uuid.uuid4().hex[:12]}"
-    cleaned.withColumn("Customer_ID", new_id).select(*rows.columns).write.parquet(copy)
+    without_names(store, retired).write.parquet(copy)
     return store.spark.read.parquet(copy).select(*store.partition_cols).distinct().withColumn("copy", F.lit(copy))
 
 
@@ -70,7 +78,8 @@ def _erase(store: SnapshotStore, retired: DataFrame, folder: str) -> None:
     keys = spark.read.parquet(f"{folder}/keys")
     touched = keys.collect()
     if touched:
-        store.replace(spark.read.parquet(touched[0]["copy"]), [tuple(key)[:-1] for key in touched])
+        # The copy is read in large pieces, each of which adds one file to a snapshot.
+        store.replace(spark.read.parquet(touched[0]["copy"]), [tuple(key)[:-1] for key in touched], rebalance=False)
     keys.limit(0).coalesce(1).write.mode("append").parquet(f"{folder}/done")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from loanmart.operators.connections import connected_borrower_exposure, connected_groups
 from loanmart.plans import jobs
-from loanmart.plans.erasure import erase_retired_borrowers, rows_per_customer
+from loanmart.plans.erasure import erase_retired_borrowers, retired_borrowers, rows_per_customer, without_names
 from loanmart.plans.medallion import MedallionStores, medallion_backfill
 from loanmart.session import workspace
 from loanmart.sources.extract import SOURCE_SCHEMA
@@ -128,3 +128,15 @@ def test_retired_borrowers_are_erased(spark, monkeypatch, stop_at):
     before = len(calls)
     erase_retired_borrowers(stores, since, workspace(spark, "t-ep"))  # nobody is left to erase
     assert len(calls) == before
+
+
+def test_rows_stay_where_they_are_to_find_the_snapshots_that_change(spark, capsys):
+    stores, limit = MedallionStores(spark, workspace(spark, "t-er")), "spark.sql.autoBroadcastJoinThreshold"
+    medallion_backfill(spark, spark.createDataFrame(ROWS, SOURCE_SCHEMA), stores, "2023-07-01", "2023-12-01")
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as if all tables were large
+    try:
+        without_names(stores.bronze, retired_borrowers(stores.bronze.read(), dt.date(2023, 12, 1))).explain()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin [snapshot_date" in capsys.readouterr().out
