@@ -191,3 +191,13 @@ def test_roll_rates_follow_restatements(spark):
     after = [(loan, d, 30 if (loan, d.month) == ("L1", 7) else dpd) for loan, d, dpd in rows]
     expected = roll_rate_matrix(spark.createDataFrame(after, silver.schema))
     assert sorted(map(tuple, rates.matrix().collect())) == sorted(map(tuple, expected.select("from_bucket", "to_bucket", "loans", "share").collect()))
+
+
+def test_roll_rates_keep_loans_in_built_in_aggregations(spark, capsys):
+    """A Python call for each loan took most of the time when the starting state held many loans."""
+    silver = spark.createDataFrame([("L1", dt.date(2023, m, 1), 0) for m in (6, 7, 8)], "loan_id string, snapshot_date date, dpd int")
+    query = RollRates(silver, workspace(spark, "t-rr")).start(message_stream(spark, _land(spark, BATCHES)), workspace(spark, "t-ck"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
