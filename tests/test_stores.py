@@ -127,3 +127,23 @@ def test_changed_rows_in_memory_are_not_resumed(spark):
     medallion.medallion_backfill(spark, old, stores, "2023-01-01", "2023-02-01", stop_after="bronze")
     assert medallion.medallion_backfill(spark, new, stores, "2023-01-01", "2023-02-01").resumed_steps == []
     assert [r.loan_id for r in stores.bronze.read().collect()] == ["L2"]
+
+
+def test_a_write_reads_its_input_in_small_parts(spark):
+    source = workspace(spark, "t-parts")
+    rows = spark.range(24).select(F.col("id").cast("string").alias("k"), F.lit(D(2023, 1, 1)).alias("snapshot_date"))
+    rows.repartition(24, "k").write.option("maxRecordsPerFile", 1).parquet(source)
+    store = SnapshotStore(spark, workspace(spark, "t-parts-store"), columns=["k", "snapshot_date"])
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Each file counts as 16 MB, so that a task may read no second one.
+    settings = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        store.replace(spark.read.parquet(source), [D(2023, 1, 1)], rebalance=False)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(store.read().inputFiles()) == 24
+    assert store.read().count() == 24
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == limit
